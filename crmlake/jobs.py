@@ -12,10 +12,21 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crmlake.operators import audit, reports, runs, validate
 from crmlake.operators import current as cur
-from crmlake.operators import reports
-from crmlake.operators.records import history_rows
+from crmlake.operators import incremental as inc
+from crmlake.operators import pages as pg
+from crmlake.operators.normalize import parse_records
+from crmlake.operators.pages import distinct_pages
+from crmlake.operators.records import classify, history_rows, landed_records
+from crmlake.plans import ingest as ingest_plan
+from crmlake.plans.ingest import LandingFrames
+from crmlake.schemas import ENVELOPE_COLUMNS
+from crmlake.session import run_dir
+from crmlake.sources import lake as lk
+from crmlake.sources.lake import Lake
 from crmlake.sources.landing import Landing
 
 # The tenant and resource the single-tenant reports and lake reads use.
@@ -123,3 +134,290 @@ def parse_amount(spark: SparkSession, root: str) -> DataFrame:
 def format_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Each current record's update time as fixed-width UTC text."""
     return reports.update_times(_current(spark, root))
+
+
+# -- records of landed pages ---------------------------------------------------
+
+RECORD_KEY_COLUMNS = ["tenant_id", "scan_id", "resource", "page", "record_pos"]
+
+
+def _parsed(spark: SparkSession, root: str, resources: Iterable[str] | None = None) -> DataFrame:
+    land = Landing(spark, root)
+    pages = distinct_pages(land.raw_pages, resources)
+    return parse_records(pg.unnest_pages(pages))
+
+
+def unnest_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record of every distinct landed page, with its JSON text."""
+    pages = distinct_pages(Landing(spark, root).raw_pages)
+    return pg.unnest_pages(pages).select(*RECORD_KEY_COLUMNS, "record")
+
+
+def record_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's id as text (null when it must be rejected)."""
+    return _parsed(spark, root).select(*RECORD_KEY_COLUMNS, "id")
+
+
+def record_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's property bag and whole record as key-sorted JSON."""
+    return _parsed(spark, root).select(*RECORD_KEY_COLUMNS, "properties", "payload")
+
+
+def association_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Company ids listed inline in each deal record (null when a link has no id)."""
+    rows = _parsed(spark, root, ["deals"])
+    ids = F.when(~F.exists(F.coalesce("inline_ids", F.array().cast("array<string>")), lambda x: x.isNull()),
+                 F.coalesce("inline_ids", F.array().cast("array<string>")))
+    return rows.select(*RECORD_KEY_COLUMNS, ids.alias("company_ids"))
+
+
+def source_association_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Deal records with inline links followed by their continuation pages' links."""
+    land = Landing(spark, root)
+    rows = landed_records(land.raw_pages, land.association_pages, ["deals"])
+    return rows.where(~F.col("link_missing")).select(
+        *RECORD_KEY_COLUMNS, F.col("id").alias("deal_id"), "company_ids"
+    )
+
+
+def resolve_updated_at(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's source time and version time (extraction time as fallback)."""
+    rows = _parsed(spark, root).where(~F.col("bad_time"))
+    return rows.select(
+        *RECORD_KEY_COLUMNS, "src_ts", F.coalesce("src_ts", "extracted_at").alias("updated_at")
+    )
+
+
+def normalize_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's chosen time value as text and as a UTC instant."""
+    rows = _parsed(spark, root).where(F.col("time_raw").isNotNull())
+    return rows.select(*RECORD_KEY_COLUMNS, F.col("time_raw").alias("raw"), F.col("src_ts").alias("ts"))
+
+
+def batch_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct landed page with its 64-hex batch id."""
+    return pg.page_identities(Landing(spark, root).raw_pages)
+
+
+def partition_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct landed page with its storage partition."""
+    return pg.page_partitions(Landing(spark, root).raw_pages)
+
+
+def duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages landed more than once."""
+    return pg.duplicate_pages(Landing(spark, root).raw_pages)
+
+
+def normalize_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid landed record as an envelope row (no watermark filter)."""
+    land = Landing(spark, root)
+    rows = landed_records(land.raw_pages, land.association_pages)
+    valid = ~F.col("bad_time") & F.col("id").isNotNull() & ~F.col("link_missing")
+    return rows.where(valid).withColumn(
+        "updated_at", F.coalesce("src_ts", "extracted_at")
+    ).select(*ENVELOPE_COLUMNS)
+
+
+def _classified(spark: SparkSession, root: str, keep_pages: bool = False) -> DataFrame:
+    land = Landing(spark, root)
+    records = landed_records(land.raw_pages, land.association_pages, keep_pages=keep_pages)
+    return classify(records, land.watermark_log)
+
+
+def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable pages and rejected records, with the reason."""
+    return validate.rejected(_classified(spark, root, keep_pages=True))
+
+
+def validate_cursors(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose next cursor repeats an earlier cursor of their chain."""
+    land = Landing(spark, root)
+    return validate.cursor_cycles(land.raw_pages, land.association_pages)
+
+
+def join_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Each record with a parsable time, with its stored watermark."""
+    land = Landing(spark, root)
+    rows = inc.join_watermarks(_parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+    return rows.where(~F.col("bad_time")).select(*RECORD_KEY_COLUMNS, "src_ts", "watermark")
+
+
+def filter_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Records kept by the incremental filter against the stored watermark."""
+    land = Landing(spark, root)
+    rows = inc.join_watermarks(_parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+    kept = ~F.col("bad_time") & inc.is_kept(F.col("src_ts"), F.col("watermark"))
+    return rows.where(kept).select(*RECORD_KEY_COLUMNS)
+
+
+def high_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Newest source time per scan and resource, seeded with the stored watermark."""
+    land = Landing(spark, root)
+    chains = distinct_pages(land.raw_pages, columns=[]).select("tenant_id", "scan_id", "resource").distinct()
+    newest = _parsed(spark, root).groupBy("tenant_id", "scan_id", "resource").agg(
+        F.max("src_ts").alias("newest_seen")
+    )
+    stored = inc.stored_watermarks(land.watermark_log)
+    return (
+        chains.join(newest, ["tenant_id", "scan_id", "resource"], "left")
+        .join(stored, ["tenant_id", "resource"], "left")
+        .select("tenant_id", "scan_id", "resource", F.greatest("newest_seen", "watermark").alias("newest"))
+    )
+
+
+def current_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """The stored watermark of every (tenant, resource) in the log."""
+    return inc.stored_watermarks(Landing(spark, root).watermark_log)
+
+
+def sink_raw_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Lands every distinct page durably and reads the landing copy back."""
+    land = Landing(spark, root)
+    target = Lake(run_dir(spark, "sink_raw_pages"))
+    pages = land.raw_pages.distinct()
+    lk.write_raw_pages(pages, target.raw_pages)
+    return lk.read_raw_pages(spark, target.raw_pages)
+
+
+# -- scan ledgers ----------------------------------------------------------------
+
+
+def scan_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state of every scan."""
+    return runs.scan_status(Landing(spark, root).scan_log)
+
+
+def retry_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome and wait of every HTTP attempt."""
+    return runs.retry_schedule(Landing(spark, root).fetch_log)
+
+
+def _progress(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    land = Landing(spark, root)
+    status = runs.scan_status(land.scan_log)
+    classified = _classified(spark, root)
+    pages = distinct_pages(land.raw_pages, columns=["next_cursor"])
+    keys = ["tenant_id", "scan_id", "resource"]
+    counts = classified.groupBy(*keys).agg(
+        F.count_if(F.col("kept") & F.col("reason").isNull()).alias("records"),
+        F.max("src_ts").alias("newest_seen"),
+    )
+    progress = runs.resource_progress(
+        status, pages, counts.select(*keys, "records"), counts.select(*keys, "newest_seen"),
+        inc.stored_watermarks(land.watermark_log),
+    )
+    return status, progress
+
+
+def resource_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per scan and requested resource: pages, rows kept, cursor, done, newest."""
+    return _progress(spark, root)[1]
+
+
+def scan_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per scan: status, rows kept and resources done."""
+    status, progress = _progress(spark, root)
+    return runs.scan_summary(status, progress)
+
+
+def tenant_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and status: scans and rows kept."""
+    status, progress = _progress(spark, root)
+    return runs.tenant_statistics(runs.scan_summary(status, progress))
+
+
+def list_scans(spark: SparkSession, root: str) -> DataFrame:
+    """One page of a tenant's scans, newest first."""
+    status, progress = _progress(spark, root)
+    summary = runs.scan_summary(status, progress)
+    return runs.list_scans(summary, status, REPORT_TENANT, LIST_LIMIT, LIST_OFFSET)
+
+
+# -- ingest and the lake -----------------------------------------------------------
+
+
+def _frames(spark: SparkSession, root: str) -> LandingFrames:
+    land = Landing(spark, root)
+    return LandingFrames(land.raw_pages, land.association_pages, land.scan_log, land.watermark_log)
+
+
+def _ingested(spark: SparkSession, root: str, job: str) -> tuple[LandingFrames, Lake]:
+    frames = _frames(spark, root)
+    target = Lake(run_dir(spark, job))
+    ingest_plan.ingest(frames, target)
+    return frames, target
+
+
+def ingest_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests all landed pages into a fresh lake and returns the written history."""
+    _, target = _ingested(spark, root, "ingest_scans")
+    return ingest_plan.history_of(spark, target)
+
+
+def commit_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Stored watermarks after committing the completed scans of an ingest."""
+    frames, target = _ingested(spark, root, "commit_watermarks")
+    return ingest_plan.final_watermarks(spark, frames, target)
+
+
+def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Chained sync of all scans in creation order; returns the written history."""
+    frames = _frames(spark, root)
+    target = Lake(run_dir(spark, "incremental_sync"))
+    ingest_plan.incremental_sync(frames, target)
+    return ingest_plan.history_of(spark, target)
+
+
+def scan_lake(spark: SparkSession, root: str) -> DataFrame:
+    """One resource and tenant of the written history, partition-pruned."""
+    _, target = _ingested(spark, root, "scan_lake")
+    return lk.read_history(spark, target.history, LAKE_RESOURCE, REPORT_TENANT)
+
+
+def union_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All written loads of all resources and scans as one bag of rows."""
+    _, target = _ingested(spark, root, "union_batches")
+    return lk.read_history(spark, target.history)
+
+
+def sink_partitioned_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per written history partition."""
+    _, target = _ingested(spark, root, "sink_partitioned_parquet")
+    parts = lk.read_history_partitions(spark, target.history)
+    return parts.groupBy("resource", "year", "month", "tenant").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def sink_replace_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every load twice and counts rows per batch afterwards."""
+    frames, target = _ingested(spark, root, "sink_replace_batch")
+    ingest_plan.ingest(frames, target)
+    history = lk.read_history(spark, target.history)
+    return history.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def cluster_history(spark: SparkSession, root: str) -> DataFrame:
+    """The written history, read back in its stored order within each file."""
+    _, target = _ingested(spark, root, "cluster_history")
+    return lk.read_history(spark, target.history)
+
+
+def history_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per resource: history rows against distinct records."""
+    return audit.history_counts(_history(spark, root))
+
+
+def approx_history_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and resource: approximate distinct record ids."""
+    return audit.approx_history_counts(_history(spark, root))
+
+
+def record_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: loads, versions, scans and update-time span."""
+    return audit.record_versions(_history(spark, root))
+
+
+def late_versions(spark: SparkSession, root: str) -> DataFrame:
+    """History rows older than a version an earlier scan already loaded."""
+    land = Landing(spark, root)
+    return audit.late_versions(_history(spark, root), runs.scan_status(land.scan_log))

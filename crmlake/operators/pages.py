@@ -59,14 +59,15 @@ def with_results(pages: DataFrame) -> DataFrame:
     return parsed.select(*keep, "results", F.col("results").isNull().alias("bad_body"))
 
 
-def unnest_pages(pages: DataFrame, keep_bad: bool = False) -> DataFrame:
+def unnest_pages(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One row per record of every page, with its zero-based ``record_pos``.
 
     ``pages`` must already be distinct (see :func:`distinct_pages`).  Keeps
     the page's lineage columns and ``record`` (the element's JSON text).
-    With ``keep_bad``, a page whose body holds no records array also yields
-    one row with ``bad_body`` true and null ``record_pos``, so one pass over
-    the bodies serves both loading and quarantine.
+    With ``keep_pages``, a page without records (an empty ``results`` or a
+    body that holds no records array, flagged ``bad_body``) yields one row
+    with null ``record_pos``, so one pass over the bodies serves loading,
+    quarantine and the page log.
 
     The outer explode plus a filter on the generated position keeps the
     optimizer from re-parsing the body in a pushed-down filter.
@@ -75,8 +76,8 @@ def unnest_pages(pages: DataFrame, keep_bad: bool = False) -> DataFrame:
     exploded = with_results(pages).select(
         *keep, "bad_body", F.posexplode_outer("results").alias("record_pos", "record")
     )
-    if keep_bad:
-        return exploded.where(F.col("record_pos").isNotNull() | F.col("bad_body"))
+    if keep_pages:
+        return exploded
     return exploded.where(F.col("record_pos").isNotNull()).drop("bad_body")
 
 

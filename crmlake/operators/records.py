@@ -35,10 +35,21 @@ def landed_records(
     raw_pages: DataFrame,
     association_pages: DataFrame,
     resources: Iterable[str] | None = None,
+    keep_pages: bool = False,
+    page_columns: Iterable[str] = ("extracted_at", "body"),
 ) -> DataFrame:
-    """Parsed records of distinct pages, with full company lists and ``batch_id``."""
+    """Parsed records of distinct pages, with full company lists and ``batch_id``.
+
+    With ``keep_pages`` every page without records also gives one row with
+    null ``record_pos`` (``bad_body`` tells an unreadable body), and extra
+    ``page_columns`` such as ``next_cursor`` are carried along.
+    """
     resources = None if resources is None else list(resources)
-    records = parse_records(unnest_pages(distinct_pages(raw_pages, resources)))
+    pages = distinct_pages(raw_pages, resources, columns=page_columns)
+    unnested = unnest_pages(pages, keep_pages=keep_pages)
+    if not keep_pages:
+        unnested = unnested.withColumn("bad_body", F.lit(False))
+    records = parse_records(unnested)
     if resources is None or "deals" in resources:
         records = with_company_ids(records, continuation_links(association_pages))
     else:
@@ -49,21 +60,38 @@ def landed_records(
     return with_batch_identity(records)
 
 
-def classify(records: DataFrame, watermark_log: DataFrame) -> DataFrame:
+def classify(
+    records: DataFrame,
+    watermark_log: DataFrame | None = None,
+    bounds: DataFrame | None = None,
+    bound_keys: list[str] | None = None,
+) -> DataFrame:
     """Adds ``watermark``, ``kept`` (passes the incremental filter) and ``reason``.
 
-    ``reason`` is 'bad_time' when the chosen time does not parse; otherwise,
-    for a record the filter keeps, 'missing_id' or 'link_without_id'; else
-    null.  Filtered-out records are not validated further.
+    The bound is the stored watermark of the record's tenant and resource
+    (from ``watermark_log``), or, when ``bounds`` is given, its
+    ``watermark`` column joined on ``bound_keys``.
+
+    ``reason`` is 'bad_body' for an unreadable page, 'bad_time' when the
+    chosen time does not parse; otherwise, for a record the filter keeps,
+    'missing_id' or 'link_without_id'; else null.  Filtered-out records are
+    not validated further.
     """
-    joined = join_watermarks(records, stored_watermarks(watermark_log))
+    if bounds is None:
+        joined = join_watermarks(records, stored_watermarks(watermark_log))
+    else:
+        joined = records.join(bounds.select(*bound_keys, "watermark"), bound_keys, "left")
     passes = is_kept(F.col("src_ts"), F.col("watermark"))
+    is_record = F.col("record_pos").isNotNull()
     reason = (
-        F.when(F.col("bad_time"), F.lit(REASON_BAD_TIME))
+        F.when(F.col("bad_body"), F.lit(REASON_BAD_BODY))
+        .when(~is_record, F.lit(None).cast("string"))
+        .when(F.col("bad_time"), F.lit(REASON_BAD_TIME))
         .when(passes & F.col("id").isNull(), F.lit(REASON_MISSING_ID))
         .when(passes & F.col("link_missing"), F.lit(REASON_LINK_WITHOUT_ID))
     )
-    return joined.withColumn("kept", ~F.col("bad_time") & passes).withColumn("reason", reason)
+    kept = is_record & ~F.col("bad_time") & passes
+    return joined.withColumn("kept", kept).withColumn("reason", reason)
 
 
 def to_history(classified: DataFrame) -> DataFrame:

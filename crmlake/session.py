@@ -16,6 +16,7 @@ must be on shared storage; the library never invents a local one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,23 @@ def build_session(master: str = "local[*]", app_name: str = "crmlake", **extra:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    When it is unset and Spark runs in local mode, where every task shares
+    one machine, a fresh scratch folder is named and recorded in the
+    session.  On a cluster an unset folder is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="crmlake-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage "
         "(for example an s3a:// or hdfs:// folder) before running jobs that write"
