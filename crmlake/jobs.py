@@ -21,6 +21,7 @@ from crmlake.operators import pages as pg
 from crmlake.operators.normalize import parse_records
 from crmlake.operators.pages import distinct_pages
 from crmlake.operators.records import classify, history_rows, landed_records
+from crmlake.plans import current_table, views
 from crmlake.plans import ingest as ingest_plan
 from crmlake.plans.ingest import LandingFrames
 from crmlake.schemas import ENVELOPE_COLUMNS
@@ -28,6 +29,9 @@ from crmlake.session import run_dir
 from crmlake.sources import lake as lk
 from crmlake.sources.lake import Lake
 from crmlake.sources.landing import Landing
+from crmlake.streaming import ingest as streaming
+from crmlake.streaming import state
+from crmlake.streaming.ingest import MicroBatchLoader
 
 # The tenant and resource the single-tenant reports and lake reads use.
 REPORT_TENANT = "org-0000-meridian"
@@ -421,3 +425,124 @@ def late_versions(spark: SparkSession, root: str) -> DataFrame:
     """History rows older than a version an earlier scan already loaded."""
     land = Landing(spark, root)
     return audit.late_versions(_history(spark, root), runs.scan_status(land.scan_log))
+
+
+# -- streaming, stored current state and views ---------------------------------------
+
+STREAM_FILES_PER_BATCH = 4
+
+
+class _FailOnce:
+    """Crashes the first micro-batch after its load is written, before progress is recorded."""
+
+    def __init__(self) -> None:
+        self.failed = False
+
+    def __call__(self, epoch_id: int) -> None:
+        if not self.failed:
+            self.failed = True
+            raise RuntimeError(f"stopped after writing micro-batch {epoch_id}")
+
+
+def _stream_lake(spark: SparkSession, root: str, job: str) -> tuple[LandingFrames, Lake, str]:
+    frames = _frames(spark, root)
+    target = Lake(run_dir(spark, job))
+    return frames, target, f"{target.root}/_checkpoints/ingest"
+
+
+def _loader(frames: LandingFrames, target: Lake, **options) -> MicroBatchLoader:
+    return MicroBatchLoader(target, frames.association_pages, frames.watermark_log, **options)
+
+
+def _land_and_stream(spark: SparkSession, frames: LandingFrames, target: Lake, ckpt: str, loader) -> None:
+    lk.write_raw_pages(frames.raw_pages, target.raw_pages)
+    streaming.run(spark, target.raw_pages, loader, ckpt, STREAM_FILES_PER_BATCH)
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Lands pages, ingests them as a stream, and returns the written history."""
+    frames, target, ckpt = _stream_lake(spark, root, "stream_ingest")
+    _land_and_stream(spark, frames, target, ckpt, _loader(frames, target, name="ingest"))
+    return lk.read_history(spark, target.history)
+
+
+def stream_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes the stream between writing a load and recording it, then restarts it."""
+    frames, target, ckpt = _stream_lake(spark, root, "stream_replay")
+    lk.write_raw_pages(frames.raw_pages, target.raw_pages)
+    crashing = _loader(frames, target, name="ingest", after_load=_FailOnce())
+    try:
+        streaming.run(spark, target.raw_pages, crashing, ckpt, STREAM_FILES_PER_BATCH)
+    except Exception as err:
+        if "stopped after writing micro-batch" not in str(err):
+            raise
+    streaming.run(spark, target.raw_pages, _loader(frames, target, name="ingest"), ckpt, STREAM_FILES_PER_BATCH)
+    return lk.read_history(spark, target.history)
+
+
+def stream_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the pages landed so far, pauses, then resumes once the rest are landed.
+
+    Pages land in extraction-time order: those fetched up to the median
+    extraction time first, the rest afterwards.
+    """
+    frames, target, ckpt = _stream_lake(spark, root, "stream_resume")
+    pages = frames.raw_pages
+    cutoff = pages.agg(F.percentile_approx("extracted_at", 0.5).alias("t")).first()["t"]
+    loader = _loader(frames, target, name="ingest")
+    lk.write_raw_pages(pages.where(F.col("extracted_at") <= F.lit(cutoff)), target.raw_pages)
+    streaming.run(spark, target.raw_pages, loader, ckpt, STREAM_FILES_PER_BATCH)
+    lk.write_raw_pages(pages.where(F.col("extracted_at") > F.lit(cutoff)), target.raw_pages)
+    streaming.run(spark, target.raw_pages, loader, ckpt, STREAM_FILES_PER_BATCH)
+    return lk.read_history(spark, target.history)
+
+
+def stream_current_records(spark: SparkSession, root: str) -> DataFrame:
+    """Current state maintained per micro-batch as pages stream in."""
+    frames, target, ckpt = _stream_lake(spark, root, "stream_current_records")
+    _land_and_stream(spark, frames, target, ckpt, _loader(frames, target, name="ingest", maintain_current=True))
+    return streaming.current_records(spark, target)
+
+
+def stream_deal_report(spark: SparkSession, root: str) -> DataFrame:
+    """The deal report refreshed after each micro-batch as pages stream in."""
+    frames, target, ckpt = _stream_lake(spark, root, "stream_deal_report")
+    _land_and_stream(spark, frames, target, ckpt, _loader(frames, target, name="ingest", maintain_report=True))
+    return streaming.read_report(spark, target)
+
+
+def stream_scan_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest scan states maintained while scan log rows stream in."""
+    land = Landing(spark, root)
+    target = Lake(run_dir(spark, "stream_scan_status"))
+    log_path, table_path = f"{target.root}/scan_log", f"{target.root}/scan_status"
+    lk.write_scan_log(land.scan_log, log_path)
+    state.run_scan_status(spark, log_path, table_path, f"{target.root}/_checkpoints/scan_status",
+                          STREAM_FILES_PER_BATCH)
+    return state.read_scan_status(spark, table_path)
+
+
+def merge_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts each written load into a stored current-state table, one load at a time."""
+    _, target = _ingested(spark, root, "merge_current_state")
+    history = lk.read_history_partitions(spark, target.history)
+    loads = [r["load_id"] for r in history.select("load_id").distinct().orderBy("load_id").collect()]
+    for load_id in loads:
+        rows = history.where(F.col("load_id") == F.lit(load_id)).select(*ENVELOPE_COLUMNS)
+        current_table.merge_load(spark, rows, target.current)
+    return current_table.current_view(spark, target.current)
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests, publishes the history, current-state and deal report views, returns the report view."""
+    _, target = _ingested(spark, root, "register_views")
+    views.register(spark, target)
+    views.register(spark, target)
+    return spark.table(views.REPORT_VIEW)
+
+
+def end_to_end_report(spark: SparkSession, root: str) -> DataFrame:
+    """From landed pages to the published deal report, read only from written history."""
+    _, target = _ingested(spark, root, "end_to_end_report")
+    views.register(spark, target)
+    return spark.table(views.REPORT_VIEW)

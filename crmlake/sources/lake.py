@@ -150,8 +150,20 @@ def read_watermark_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_raw_pages(pages: DataFrame, path: str) -> None:
-    """Lands fetched pages durably, partitioned by tenant, before any load reads them."""
-    _overwrite_partitions(pages.select(*[f.name for f in schemas.RAW_PAGES.fields]), path, ["tenant_id"])
+    """Lands fetched pages durably, partitioned by tenant, before any load reads them.
+
+    Landing only appends: pages arrive over time and the landed copy is the
+    one every later step (and every replay) reads, so nothing is re-fetched
+    or re-stamped.
+    """
+    cols = [f.name for f in schemas.RAW_PAGES.fields]
+    pages.select(*cols).write.mode("append").partitionBy("tenant_id").parquet(path)
+
+
+def write_scan_log(rows: DataFrame, path: str) -> None:
+    """Appends scan log rows, partitioned by tenant, for streaming readers."""
+    cols = [f.name for f in schemas.SCAN_LOG.fields]
+    rows.select(*cols).write.mode("append").partitionBy("tenant_id").parquet(path)
 
 
 def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:
