@@ -81,14 +81,18 @@ def with_partition_columns(rows: DataFrame) -> DataFrame:
 def write_history(rows: DataFrame, path: str) -> None:
     """Writes envelope rows carrying ``load_id`` as partitioned Parquet.
 
-    Only the partitions of the loads present are replaced.  Rows are sorted
-    by tenant, resource and id within each task before writing; there is no
-    extra shuffle for the write.  An empty input writes no data files.
+    Only the partitions of the loads present are replaced.  Rows are
+    rebalanced on the partition columns first: adaptive execution packs
+    small folders into few tasks and splits a hot tenant's folder into
+    several files of the advisory size, so neither tiny files nor one giant
+    task appear.  Within each file rows are sorted by tenant and id.  An
+    empty input writes no data files.
     """
     out = with_partition_columns(rows).select(
         *[c for c in ENVELOPE_COLUMNS if c != "resource"], *PARTITION_COLUMNS
     )
-    clustered = out.sortWithinPartitions(*PARTITION_COLUMNS, "tenant_id", "id")
+    balanced = out.hint("rebalance", *PARTITION_COLUMNS)
+    clustered = balanced.sortWithinPartitions(*PARTITION_COLUMNS, "tenant_id", "id")
     _overwrite_partitions(clustered, path, PARTITION_COLUMNS)
 
 
@@ -120,7 +124,8 @@ def read_history_partitions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_page_log(pages: DataFrame, path: str) -> None:
-    _overwrite_partitions(pages.select(*[f.name for f in schemas.PAGE_LOG.fields]), path, ["load_id"])
+    cols = [f.name for f in schemas.PAGE_LOG.fields]
+    _overwrite_partitions(pages.select(*cols).hint("rebalance", "load_id"), path, ["load_id"])
 
 
 def read_page_log(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +133,8 @@ def read_page_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    _overwrite_partitions(rows.select(*[f.name for f in schemas.QUARANTINE.fields]), path, ["load_id"])
+    cols = [f.name for f in schemas.QUARANTINE.fields]
+    _overwrite_partitions(rows.select(*cols).hint("rebalance", "load_id"), path, ["load_id"])
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
