@@ -234,6 +234,11 @@ def validate_records(spark: SparkSession, root: str) -> DataFrame:
     return validate.rejected(_classified(spark, root, keep_pages=True))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records and unreadable pages counted per tenant, resource and reason."""
+    return validate.rejection_summary(validate.rejected(_classified(spark, root, keep_pages=True)))
+
+
 def validate_cursors(spark: SparkSession, root: str) -> DataFrame:
     """Pages whose next cursor repeats an earlier cursor of their chain."""
     land = Landing(spark, root)

@@ -252,3 +252,13 @@ WHERE p.next_cursor IS NOT NULL AND (
           AND q.deal_id IS NOT DISTINCT FROM p.deal_id AND q.page < p.page
           AND (q.cursor = p.next_cursor OR q.next_cursor = p.next_cursor)))
 """
+
+QUARANTINE_SUMMARY_SQL = RECORDS_CTE + """,
+rejections AS (
+    SELECT tenant_id, scan_id, resource, page, 'bad_body' AS reason FROM bad_pages
+    UNION ALL
+    SELECT tenant_id, scan_id, resource, page, reason FROM judged WHERE reason IS NOT NULL
+)
+SELECT tenant_id, resource, reason, count(*) AS rejected, count(DISTINCT (scan_id, page)) AS pages
+FROM rejections GROUP BY tenant_id, resource, reason
+"""

@@ -59,3 +59,11 @@ def cursor_cycles(raw_pages: DataFrame, association_pages: DataFrame) -> DataFra
         "tenant_id", "scan_id", F.lit("deals").alias("resource"), "deal_id", "page", "next_cursor",
     )
     return page_cycles.unionByName(link_cycles).select(*CYCLE_COLUMNS)
+
+
+def rejection_summary(rejections: DataFrame) -> DataFrame:
+    """Per tenant, resource and reason: rejected records and the pages they sit on."""
+    return rejections.groupBy("tenant_id", "resource", "reason").agg(
+        F.count(F.lit(1)).alias("rejected"),
+        F.count_distinct("scan_id", "page").alias("pages"),
+    )

@@ -23,6 +23,7 @@ STATEMENTS = {
     "filter_incremental": rs.FILTER_INCREMENTAL_SQL,
     "high_watermark": rs.HIGH_WATERMARK_SQL,
     "validate_records": rs.VALIDATE_RECORDS_SQL,
+    "quarantine_summary": rs.QUARANTINE_SUMMARY_SQL,
     "batch_identity": rs.BATCH_IDENTITY_SQL,
     "partition_keys": rs.PARTITION_KEYS_SQL,
     "duplicate_pages": rs.DUPLICATE_PAGES_SQL,
