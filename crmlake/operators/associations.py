@@ -20,10 +20,11 @@ def continuation_links(association_pages: DataFrame) -> DataFrame:
     """One row per (tenant_id, scan_id, deal_id) with its continuation ids in order.
 
     ``cont_ids`` holds the ids (numbers as digits); ``cont_missing`` is true
-    when some continuation link has no id.  Redelivered pages count once.
+    when some continuation link has no id.  Redelivered pages are identical
+    copies and count once (a hash distinct, not a sort of the bodies).
     The collected list is one deal's own link list, never a whole tenant.
     """
-    pages = association_pages.dropDuplicates(LINK_PAGE_KEY)
+    pages = association_pages.select(*LINK_PAGE_KEY, "body").distinct()
     links = pages.select(
         "tenant_id", "scan_id", "deal_id", "page",
         F.posexplode(F.from_json("body", _LINKS).getField("results")).alias("pos", "link"),

@@ -157,17 +157,20 @@ def parse_records(records: DataFrame) -> DataFrame:
         parse_time_value(F.col("_time_json"), F.col("time_raw")).alias("src_ts"),
         F.col("_time_json").isNotNull().alias("_has_time"),
     ).withColumn("bad_time", F.col("_has_time") & F.col("src_ts").isNull()).drop("_has_time")
-    return fence(timed)
+    return fence(timed, keep=lineage)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Re-emits ``df`` through a one-row generator so filters above stay above.
+def fence(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Re-emits the derived columns of ``df`` through a one-row generator.
 
     Catalyst pushes a filter through projections by inlining the projected
     expressions, which would evaluate the record parse once more inside the
     filter.  A filter on a generator's output cannot move below the
-    generator, so every parsed column is computed exactly once per record.
-    ``inline_outer`` of a one-element array emits exactly the input row.
+    generator, so every derived column is computed exactly once per record.
+    The ``keep`` columns pass through as plain child columns, so filters on
+    them (tenant, resource, scan) still reach the scan.  ``inline_outer`` of
+    a one-element array emits exactly one row per input row.
     """
-    row = F.array(F.struct(*[F.col(c) for c in df.columns]))
-    return df.select(F.inline_outer(row))
+    derived = [c for c in df.columns if c not in keep]
+    row = F.array(F.struct(*[F.col(c) for c in derived]))
+    return df.select(*keep, F.inline_outer(row))

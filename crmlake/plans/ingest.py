@@ -38,6 +38,8 @@ from crmlake.sources.lake import Lake
 
 PAGE_COLUMNS = ("extracted_at", "body", "next_cursor")
 
+BOUNDS_SCHEMA = "scan_id string, resource string, created_at timestamp, watermark timestamp, tenant_id string"
+
 
 @dataclass(frozen=True)
 class LandingFrames:
@@ -49,9 +51,15 @@ class LandingFrames:
     watermark_log: DataFrame
 
 
-def classified_pages(land: LandingFrames, bounds: DataFrame | None = None, bound_keys=None) -> DataFrame:
-    """Every record (and every page without records) classified, with its load."""
-    records = landed_records(land.raw_pages, land.association_pages, keep_pages=True, page_columns=PAGE_COLUMNS)
+def landed(land: LandingFrames) -> DataFrame:
+    """Every record (and every page without records) of the landed pages, parsed."""
+    return landed_records(land.raw_pages, land.association_pages, keep_pages=True, page_columns=PAGE_COLUMNS)
+
+
+def classified_pages(land: LandingFrames, records: DataFrame | None = None, bounds: DataFrame | None = None,
+                     bound_keys=None) -> DataFrame:
+    """Every record classified against its bound, with its load (the scan)."""
+    records = landed(land) if records is None else records
     if bounds is None:
         out = classify(records, land.watermark_log)
     else:
@@ -93,20 +101,25 @@ def watermark_commits(classified: DataFrame, scan_log: DataFrame) -> DataFrame:
 
 
 def _write_all(classified: DataFrame, scan_log: DataFrame, lake: Lake) -> None:
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        history = to_history(kept).withColumn("load_id", F.col("scan_id"))
-        lk.write_history(history, lake.history)
-        lk.write_quarantine(rejected(kept).withColumn("load_id", F.col("scan_id")), lake.quarantine)
-        lk.write_page_log(page_progress(kept), lake.page_log)
-        lk.append_watermarks(watermark_commits(kept, scan_log), lake.watermark_log)
-    finally:
-        kept.unpersist()
+    history = to_history(classified).withColumn("load_id", F.col("scan_id"))
+    lk.write_history(history, lake.history)
+    lk.write_quarantine(rejected(classified).withColumn("load_id", F.col("scan_id")), lake.quarantine)
+    lk.write_page_log(page_progress(classified), lake.page_log)
+    lk.append_watermarks(watermark_commits(classified, scan_log), lake.watermark_log)
 
 
 def ingest(land: LandingFrames, lake: Lake) -> None:
-    """Batch-ingest all landed pages against the stored watermarks."""
-    _write_all(classified_pages(land), land.scan_log, lake)
+    """Batch-ingest all landed pages against the stored watermarks.
+
+    The parsed records are kept (memory, then disk) while the four outputs
+    are written, so page bodies are read and parsed once.  Lost cached
+    blocks are recomputed from the landed pages.
+    """
+    records = landed(land).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_all(classified_pages(land, records), land.scan_log, lake)
+    finally:
+        records.unpersist()
 
 
 def stored_after_ingest(spark: SparkSession, land: LandingFrames, lake: Lake) -> DataFrame:
@@ -115,7 +128,7 @@ def stored_after_ingest(spark: SparkSession, land: LandingFrames, lake: Lake) ->
     return stored_watermarks(land.watermark_log.unionByName(appended))
 
 
-def scan_bounds(land: LandingFrames) -> DataFrame:
+def scan_bounds(land: LandingFrames, records: DataFrame | None = None) -> DataFrame:
     """The frozen bound of every landed (tenant, scan, resource) for a chained sync.
 
     bound = greatest(stored watermark, max over completed scans of the same
@@ -124,7 +137,7 @@ def scan_bounds(land: LandingFrames) -> DataFrame:
     maximum over each (tenant, resource) ordered by scan creation, so it is
     one window per key, never a pairing of scans.
     """
-    records = landed_records(land.raw_pages, land.association_pages, keep_pages=True, page_columns=PAGE_COLUMNS)
+    records = landed(land) if records is None else records
     newest = records.groupBy("tenant_id", "scan_id", "resource").agg(F.max("src_ts").alias("newest_seen"))
     contrib = scan_contributions(newest, completed_scans(land.scan_log))
     created = scan_status(land.scan_log).select("scan_id", "created_at")
@@ -159,14 +172,18 @@ def incremental_sync(land: LandingFrames, lake: Lake) -> None:
     page log and watermark commits exactly as :func:`ingest` does.
     """
     bounds_path = f"{lake.root}/scan_bounds"
-    (
-        scan_bounds(land).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("tenant_id").parquet(bounds_path)
-    )
-    spark = land.raw_pages.sparkSession
-    frozen = spark.read.parquet(bounds_path)
-    classified = classified_pages(land, bounds=frozen, bound_keys=["tenant_id", "scan_id", "resource"])
-    _write_all(classified, land.scan_log, lake)
+    records = landed(land).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            scan_bounds(land, records).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("tenant_id").parquet(bounds_path)
+        )
+        spark = land.raw_pages.sparkSession
+        frozen = spark.read.schema(BOUNDS_SCHEMA).parquet(bounds_path)
+        classified = classified_pages(land, records, bounds=frozen, bound_keys=["tenant_id", "scan_id", "resource"])
+        _write_all(classified, land.scan_log, lake)
+    finally:
+        records.unpersist()
 
 
 def final_watermarks(spark: SparkSession, land: LandingFrames, lake: Lake) -> DataFrame:
