@@ -102,7 +102,7 @@ def join_deal_funnels(spark: SparkSession, root: str) -> DataFrame:
 
 def deal_grain_totals(spark: SparkSession, root: str) -> DataFrame:
     """Deal amounts per tenant, pipeline and stage, each deal counted once."""
-    return reports.deal_grain_totals(_report(spark, root))
+    return reports.deal_totals(_current(spark, root, ["deals", "pipelines"]))
 
 
 def company_deal_totals(spark: SparkSession, root: str) -> DataFrame:

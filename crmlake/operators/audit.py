@@ -50,18 +50,24 @@ def late_versions(history: DataFrame, status: DataFrame) -> DataFrame:
     """History rows older than a version of the same record from an earlier scan.
 
     ``newer_seen`` is the greatest ``updated_at`` of the record among rows
-    of scans created strictly earlier (scan order is ``created_at``).  It is
-    a running maximum over a range frame ordered by scan creation, so no
-    pairs of versions are formed.
+    of scans created strictly earlier (scan order is ``created_at``).  Rows
+    are first reduced to one per record and scan (combined map-side), the
+    running maximum runs over those per-scan rows with a range frame, and
+    the result joins back to the rows on (record, scan).  A record loaded
+    very often therefore never sends all its rows to one window task, and
+    no pairs of versions are formed.
     """
     created = status.select("scan_id", F.unix_micros("created_at").alias("_created"))
-    rows = history.join(created, "scan_id", "left")
+    per_scan = history.groupBy(*RECORD_KEY, "scan_id").agg(F.max("updated_at").alias("_scan_newest"))
     earlier = (
         Window.partitionBy(*RECORD_KEY)
         .orderBy("_created")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    seen = rows.withColumn("newer_seen", F.max("updated_at").over(earlier))
-    return seen.where(F.col("updated_at") < F.col("newer_seen")).select(
+    seen = per_scan.join(created, "scan_id", "left").withColumn(
+        "newer_seen", F.max("_scan_newest").over(earlier)
+    ).where(F.col("newer_seen").isNotNull()).select(*RECORD_KEY, "scan_id", "newer_seen")
+    rows = history.join(seen, [*RECORD_KEY, "scan_id"])
+    return rows.where(F.col("updated_at") < F.col("newer_seen")).select(
         "tenant_id", "resource", "id", "scan_id", "batch_id", "record_pos", "updated_at", "newer_seen"
     )

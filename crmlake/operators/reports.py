@@ -147,13 +147,17 @@ def filter_tenant(report: DataFrame, tenant_id: str) -> DataFrame:
     return report.where(F.col("tenant_id") == F.lit(tenant_id))
 
 
+DEAL_COLUMNS = ["tenant_id", "deal_id", "deal_name", "amount", "deal_stage", "pipeline_id", "pipeline_name"]
+
+
 def one_row_per_deal(report: DataFrame) -> DataFrame:
     """Report rows reduced to one per (tenant_id, deal_id).
 
-    Every row of a deal carries the same deal columns, so any one will do;
-    the shuffle is keyed by deal, which spreads a tenant's deals evenly.
+    Every row of a deal carries the same deal columns, so a hash distinct
+    over them is exact; it combines map-side and is keyed by deal, which
+    spreads a tenant's deals evenly.
     """
-    return report.dropDuplicates(["tenant_id", "deal_id"])
+    return report.select(*DEAL_COLUMNS).distinct()
 
 
 def deal_grain_totals(report: DataFrame) -> DataFrame:
@@ -170,18 +174,29 @@ def deal_grain_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def deal_totals(current: DataFrame) -> DataFrame:
+    """:func:`deal_grain_totals` computed without building the report.
+
+    Every active deal appears in the report at least once (with company ''
+    when it lists none), and all its report rows carry the same deal
+    columns, so the deals joined to their pipelines are exactly the report
+    reduced to one row per deal; the company join and the explode are
+    skipped.
+    """
+    deals = join_pipelines(deal_attributes(current), active_pipelines(current))
+    return deal_grain_totals(deals.select(*DEAL_COLUMNS, F.lit("").alias("company_id")))
+
+
 def company_deal_totals(report: DataFrame) -> DataFrame:
     """Per linked company: distinct active deals and their total amount.
 
-    A deal linked twice to one company counts once; the pre-aggregation to
-    (tenant, company, deal) is partial-aggregated before its shuffle.
+    A deal linked twice to one company counts once.  The company's name
+    depends only on the company, so it is a grouping column rather than an
+    aggregate, and both steps are hash aggregates combined map-side.
     """
     links = report.where(F.col("company_id") != "")
-    per_deal = links.groupBy("tenant_id", "company_id", "deal_id").agg(
-        F.first("company_name").alias("company_name"), F.first("amount").alias("amount")
-    )
-    return per_deal.groupBy("tenant_id", "company_id").agg(
-        F.first("company_name").alias("company_name"),
+    per_deal = links.select("tenant_id", "company_id", "company_name", "deal_id", "amount").distinct()
+    return per_deal.groupBy("tenant_id", "company_id", "company_name").agg(
         F.count(F.lit(1)).alias("deals"),
         F.sum("amount").alias("amount_total"),
     )
