@@ -230,8 +230,11 @@ def _classified(spark: SparkSession, root: str, keep_pages: bool = False) -> Dat
 
 
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
-    """Unreadable pages and rejected records, with the reason."""
-    return validate.rejected(_classified(spark, root, keep_pages=True))
+    """Writes unreadable pages and rejected records, with the reason, to a quarantine table."""
+    target = Lake(run_dir(spark, "validate_records"))
+    rejects = validate.rejected(_classified(spark, root, keep_pages=True))
+    lk.write_quarantine(rejects.withColumn("load_id", F.col("scan_id")), target.quarantine)
+    return lk.read_quarantine(spark, target.quarantine).select(*validate.QUARANTINE_COLUMNS)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -305,17 +308,11 @@ def retry_schedule(spark: SparkSession, root: str) -> DataFrame:
 def _progress(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     land = Landing(spark, root)
     status = runs.scan_status(land.scan_log)
-    classified = _classified(spark, root)
-    pages = distinct_pages(land.raw_pages, columns=["next_cursor"])
-    keys = ["tenant_id", "scan_id", "resource"]
-    counts = classified.groupBy(*keys).agg(
-        F.count_if(F.col("kept") & F.col("reason").isNull()).alias("records"),
-        F.max("src_ts").alias("newest_seen"),
-    )
-    progress = runs.resource_progress(
-        status, pages, counts.select(*keys, "records"), counts.select(*keys, "newest_seen"),
-        inc.stored_watermarks(land.watermark_log),
-    )
+    records = landed_records(land.raw_pages, land.association_pages, keep_pages=True,
+                             page_columns=ingest_plan.PAGE_COLUMNS)
+    classified = classify(records, land.watermark_log).withColumn("load_id", F.col("scan_id"))
+    pages = ingest_plan.page_progress(classified)
+    progress = runs.resource_progress(status, pages, inc.stored_watermarks(land.watermark_log))
     return status, progress
 
 

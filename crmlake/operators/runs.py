@@ -37,36 +37,27 @@ def live_scans(status: DataFrame) -> DataFrame:
     return status.where(~F.coalesce(F.col("removed"), F.lit(False)))
 
 
-def resource_progress(
-    status: DataFrame,
-    pages: DataFrame,
-    page_counts: DataFrame,
-    newest: DataFrame,
-    stored: DataFrame,
-) -> DataFrame:
+def resource_progress(status: DataFrame, page_log: DataFrame, stored: DataFrame) -> DataFrame:
     """Per live scan and requested resource: pages, rows kept, next cursor, done, newest.
 
-    * ``pages``: distinct landed pages (tenant_id, scan_id, resource, page, next_cursor);
-    * ``page_counts``: rows kept per (tenant_id, scan_id, resource);
-    * ``newest``: newest parsed source time per (tenant_id, scan_id, resource);
-    * ``stored``: stored watermarks per (tenant_id, resource).
-
-    Requested resources with no pages still get a row: 0 pages and not done.
+    ``page_log`` has one row per distinct landed page (tenant_id, scan_id,
+    resource, page, next_cursor, records, newest), as the ingest writes it;
+    ``stored`` has the stored watermark per (tenant_id, resource).  Pages
+    are reduced per chain (combined map-side) before joining the requested
+    resources, and requested resources with no pages still get a row: 0
+    pages and not done.
     """
     requested = live_scans(status).select(
         "scan_id", "tenant_id", F.explode("resources").alias("resource")
     )
-    chains = pages.groupBy("tenant_id", "scan_id", "resource").agg(
+    keys = ["tenant_id", "scan_id", "resource"]
+    chains = page_log.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pages"),
         F.max_by("next_cursor", "page").alias("next_cursor"),
+        F.sum("records").alias("records"),
+        F.max("newest").alias("newest_seen"),
     )
-    keys = ["tenant_id", "scan_id", "resource"]
-    joined = (
-        requested.join(chains, keys, "left")
-        .join(page_counts, keys, "left")
-        .join(newest, keys, "left")
-        .join(stored, ["tenant_id", "resource"], "left")
-    )
+    joined = requested.join(chains, keys, "left").join(stored, ["tenant_id", "resource"], "left")
     n_pages = F.coalesce(F.col("pages"), F.lit(0)).cast("bigint")
     return joined.select(
         "scan_id", "tenant_id", "resource",
