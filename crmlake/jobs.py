@@ -431,7 +431,7 @@ def late_versions(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streaming, stored current state and views ---------------------------------------
 
-STREAM_FILES_PER_BATCH = 4
+STREAM_FILES_PER_BATCH = 8
 
 
 class _FailOnce:

@@ -3,7 +3,7 @@
 Layout under one root folder::
 
     history/resource=<r>/year=<yyyy>/month=<MM>/tenant=<sha256>/load_id=<load>/part-*.parquet
-    page_log/load_id=<load>/...        one progress row per landed page
+    page_log/scan_id=<scan>/load_id=<load>/...   one progress row per landed page
     quarantine/load_id=<load>/...      rejected records and unreadable pages
     watermark_log/scan_id=<scan>/...   watermarks appended by completed scans
     raw_pages/tenant_id=<t>/...        durable landing copy of fetched pages
@@ -124,8 +124,13 @@ def read_history_partitions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_page_log(pages: DataFrame, path: str) -> None:
+    """Writes page progress rows, partitioned by scan and load.
+
+    Partitioning by scan lets a later load check for already-recorded pages
+    by reading only the folders of the scans it contains.
+    """
     cols = [f.name for f in schemas.PAGE_LOG.fields]
-    _overwrite_partitions(pages.select(*cols).hint("rebalance", "load_id"), path, ["load_id"])
+    _overwrite_partitions(pages.select(*cols).hint("rebalance", "scan_id", "load_id"), path, ["scan_id", "load_id"])
 
 
 def read_page_log(spark: SparkSession, path: str) -> DataFrame:
