@@ -32,6 +32,23 @@ RECOMMENDED_CONF = {
 }
 
 
+
+# Settings for a large cluster.  Shuffles start from many partitions and
+# adaptive execution coalesces them to the advisory size, so the same job
+# fits both a small and a very large input; skewed join partitions above the
+# thresholds are split.  Input splits of 256 MB keep tasks few without
+# holding more than a few thousand landed pages each.
+SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.speculation": "false",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "crmlake", **extra: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)

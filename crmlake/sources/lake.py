@@ -6,7 +6,7 @@ Layout under one root folder::
     page_log/scan_id=<scan>/load_id=<load>/...   one progress row per landed page
     quarantine/load_id=<load>/...      rejected records and unreadable pages
     watermark_log/scan_id=<scan>/...   watermarks appended by completed scans
-    raw_pages/tenant_id=<t>/...        durable landing copy of fetched pages
+    raw_pages/tenant_id=<t>/...                  durable landing copy of fetched pages
 
 Every write is a dynamic partition overwrite keyed by the load, so writing a
 load again replaces exactly its earlier rows and leaves other loads alone.
@@ -165,7 +165,8 @@ def write_raw_pages(pages: DataFrame, path: str) -> None:
 
     Landing only appends: pages arrive over time and the landed copy is the
     one every later step (and every replay) reads, so nothing is re-fetched
-    or re-stamped.
+    or re-stamped.  One folder per tenant keeps the file count low for the
+    streaming reader, which takes a few files per micro-batch.
     """
     cols = [f.name for f in schemas.RAW_PAGES.fields]
     pages.select(*cols).write.mode("append").partitionBy("tenant_id").parquet(path)
