@@ -278,6 +278,12 @@ def high_watermark(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def watermark_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stored watermark trails the newest landed source time."""
+    land = Landing(spark, root)
+    return inc.watermark_lag(_parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+
+
 def current_watermarks(spark: SparkSession, root: str) -> DataFrame:
     """The stored watermark of every (tenant, resource) in the log."""
     return inc.stored_watermarks(Landing(spark, root).watermark_log)

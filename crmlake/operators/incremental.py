@@ -85,3 +85,17 @@ def commit_watermarks(stored: DataFrame, contributions: DataFrame) -> DataFrame:
         contributions.select(*WATERMARK_KEY, "watermark")
     )
     return union.groupBy(*WATERMARK_KEY).agg(F.max("watermark").alias("watermark"))
+
+
+def watermark_lag(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per (tenant_id, resource) with landed records: stored bound, newest source time, lag.
+
+    ``lag_seconds`` is how far the stored watermark trails the newest parsed
+    source time landed for the key (null when either is missing); a lag that
+    keeps growing means the key's scans stop completing.  Records are
+    reduced per key map-side before the small join with the stored bounds.
+    """
+    newest = records.groupBy(*WATERMARK_KEY).agg(F.max("src_ts").alias("newest_landed"))
+    joined = newest.join(stored, WATERMARK_KEY, "left")
+    lag = (F.unix_micros("newest_landed") - F.unix_micros("watermark")) / F.lit(1e6)
+    return joined.select(*WATERMARK_KEY, "watermark", "newest_landed", lag.alias("lag_seconds"))

@@ -262,3 +262,10 @@ rejections AS (
 SELECT tenant_id, resource, reason, count(*) AS rejected, count(DISTINCT (scan_id, page)) AS pages
 FROM rejections GROUP BY tenant_id, resource, reason
 """
+
+WATERMARK_LAG_SQL = RECORDS_CTE + """
+SELECT n.tenant_id, n.resource, s.watermark, n.newest_landed,
+    (epoch_us(n.newest_landed) - epoch_us(s.watermark)) / 1e6 AS lag_seconds
+FROM (SELECT tenant_id, resource, max(src_ts) AS newest_landed FROM judged GROUP BY tenant_id, resource) n
+LEFT JOIN stored s ON s.tenant_id = n.tenant_id AND s.resource = n.resource
+"""

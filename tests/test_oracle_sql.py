@@ -29,6 +29,7 @@ STATEMENTS = {
     "duplicate_pages": rs.DUPLICATE_PAGES_SQL,
     "sink_raw_pages": rs.SINK_RAW_PAGES_SQL,
     "current_watermarks": rs.CURRENT_WATERMARKS_SQL,
+    "watermark_lag": rs.WATERMARK_LAG_SQL,
     "validate_cursors": rs.VALIDATE_CURSORS_SQL,
     "deal_report": ps.DEAL_REPORT_SQL,
     "filter_tenant": ps.FILTER_TENANT_SQL,
