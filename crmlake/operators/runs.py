@@ -123,7 +123,7 @@ def _number(text: Column) -> Column:
 def _http_date(text: Column) -> Column:
     """An RFC 7231 date such as ``Wed, 07 Jan 2026 10:00:05 GMT`` to an instant."""
     t = F.regexp_replace(F.trim(text), r"^[A-Za-z]{3},\s*", "")
-    return F.try_to_timestamp(t, F.lit("dd MMM yyyy HH:mm:ss 'GMT'"))
+    return F.try_to_timestamp(t, F.lit("dd MMM yyyy HH:mm:ss z"))
 
 
 def retry_schedule(fetch_log: DataFrame) -> DataFrame:

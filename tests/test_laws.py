@@ -102,3 +102,16 @@ def test_history_write_is_rebalanced(spark, small_dir):
     rows = jobs._history(spark, small_dir).withColumn("load_id", F.col("scan_id"))
     plan = with_partition_columns(rows).hint("rebalance", *schemas.PARTITION_COLUMNS)
     assert "RebalancePartitions" in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    def rows(name):
+        return sorted(tuple(r) for r in getattr(jobs, name)(spark, small_dir).collect())
+
+    names = ["format_timestamp", "partition_keys", "normalize_timestamp", "retry_schedule"]
+    utc = {n: rows(n) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert {n: rows(n) for n in names} == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
