@@ -130,3 +130,10 @@ def test_current_plan_limits_window_groups(spark, small_dir):
 def test_report_reads_only_needed_resources(spark, small_dir):
     plan = jobs.deal_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(resource" in plan or "PushedFilters: [IsNotNull(resource), In(resource" in plan
+
+
+def test_stream_over_redelivered_pages_adds_nothing(spark, odd_dir):
+    batch = keyed(jobs.ingest_scans(spark, odd_dir))
+    streamed = keyed(jobs.stream_ingest(spark, odd_dir))
+    assert streamed == batch
+    assert max(streamed.values()) == 1
