@@ -64,9 +64,9 @@ def current_records(spark: SparkSession, root: str) -> DataFrame:
     return _current(spark, root)
 
 
-def filter_active(spark: SparkSession, root: str) -> DataFrame:
-    """Current, non-archived companies."""
-    rows = cur.active(_current(spark, root, [ACTIVE_RESOURCE]), ACTIVE_RESOURCE)
+def filter_active(spark: SparkSession, root: str, resource: str = ACTIVE_RESOURCE) -> DataFrame:
+    """Current, non-archived records of one resource (companies by default)."""
+    rows = cur.active(_current(spark, root, [resource]), resource)
     return rows.select("tenant_id", "id", "updated_at")
 
 
@@ -75,9 +75,9 @@ def deal_report(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, root)
 
 
-def filter_tenant(spark: SparkSession, root: str) -> DataFrame:
+def filter_tenant(spark: SparkSession, root: str, tenant_id: str = REPORT_TENANT) -> DataFrame:
     """The deal report of one tenant."""
-    return reports.filter_tenant(_report(spark, root), REPORT_TENANT)
+    return reports.filter_tenant(_report(spark, root), tenant_id)
 
 
 def deal_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -339,11 +339,13 @@ def tenant_statistics(spark: SparkSession, root: str) -> DataFrame:
     return runs.tenant_statistics(runs.scan_summary(status, progress))
 
 
-def list_scans(spark: SparkSession, root: str) -> DataFrame:
+def list_scans(
+    spark: SparkSession, root: str, tenant_id: str = REPORT_TENANT, limit: int = LIST_LIMIT, offset: int = LIST_OFFSET
+) -> DataFrame:
     """One page of a tenant's scans, newest first."""
     status, progress = _progress(spark, root)
     summary = runs.scan_summary(status, progress)
-    return runs.list_scans(summary, status, REPORT_TENANT, LIST_LIMIT, LIST_OFFSET)
+    return runs.list_scans(summary, status, tenant_id, limit, offset)
 
 
 # -- ingest and the lake -----------------------------------------------------------
@@ -381,10 +383,12 @@ def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
     return ingest_plan.history_of(spark, target)
 
 
-def scan_lake(spark: SparkSession, root: str) -> DataFrame:
+def scan_lake(
+    spark: SparkSession, root: str, resource: str = LAKE_RESOURCE, tenant_id: str = REPORT_TENANT
+) -> DataFrame:
     """One resource and tenant of the written history, partition-pruned."""
     _, target = _ingested(spark, root, "scan_lake")
-    return lk.read_history(spark, target.history, LAKE_RESOURCE, REPORT_TENANT)
+    return lk.read_history(spark, target.history, resource, tenant_id)
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
