@@ -266,22 +266,8 @@ def filter_incremental(spark: SparkSession, root: str) -> DataFrame:
 def high_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Newest source time per scan and resource, seeded with the stored watermark."""
     land = Landing(spark, root)
-    chains = distinct_pages(land.raw_pages, columns=[]).select("tenant_id", "scan_id", "resource").distinct()
-    newest = _parsed(spark, root).groupBy("tenant_id", "scan_id", "resource").agg(
-        F.max("src_ts").alias("newest_seen")
-    )
-    stored = inc.stored_watermarks(land.watermark_log)
-    return (
-        chains.join(newest, ["tenant_id", "scan_id", "resource"], "left")
-        .join(stored, ["tenant_id", "resource"], "left")
-        .select("tenant_id", "scan_id", "resource", F.greatest("newest_seen", "watermark").alias("newest"))
-    )
-
-
-def watermark_lag(spark: SparkSession, root: str) -> DataFrame:
-    """How far each stored watermark trails the newest landed source time."""
-    land = Landing(spark, root)
-    return inc.watermark_lag(_parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+    chains = land.raw_pages.select("tenant_id", "scan_id", "resource").distinct()
+    return inc.high_watermarks(chains, _parsed(spark, root), inc.stored_watermarks(land.watermark_log))
 
 
 def current_watermarks(spark: SparkSession, root: str) -> DataFrame:

@@ -37,19 +37,20 @@ def is_kept(src_ts: Column, watermark: Column) -> Column:
     return src_ts.isNull() | watermark.isNull() | (src_ts >= watermark)
 
 
-def high_watermarks(records: DataFrame, stored: DataFrame) -> DataFrame:
+def high_watermarks(chains: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
     """Newest source time per (tenant_id, scan_id, resource), seeded with the stored bound.
 
-    ``records`` are parsed records of distinct pages with ``src_ts`` (kept
-    and dropped alike; unparsable times are excluded).  Every scan and
-    resource with pages appears, even when it has no source time.
+    ``chains`` lists every (tenant_id, scan_id, resource) with landed pages,
+    so chains whose pages hold no usable record still appear; ``records``
+    are parsed records with ``src_ts`` (kept and dropped alike; unparsable
+    times carry none).  Records are reduced per chain map-side first.
     """
-    chains = records.groupBy("tenant_id", "scan_id", "resource").agg(
-        F.max(F.when(~F.col("bad_time"), F.col("src_ts"))).alias("newest_seen")
-    )
-    return chains.join(stored, WATERMARK_KEY, "left").select(
-        "tenant_id", "scan_id", "resource",
-        F.greatest("newest_seen", "watermark").alias("newest"),
+    keys = ["tenant_id", "scan_id", "resource"]
+    newest = records.groupBy(*keys).agg(F.max("src_ts").alias("newest_seen"))
+    return (
+        chains.join(newest, keys, "left")
+        .join(stored, WATERMARK_KEY, "left")
+        .select(*keys, F.greatest("newest_seen", "watermark").alias("newest"))
     )
 
 

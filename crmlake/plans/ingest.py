@@ -122,12 +122,6 @@ def ingest(land: LandingFrames, lake: Lake) -> None:
         records.unpersist()
 
 
-def stored_after_ingest(spark: SparkSession, land: LandingFrames, lake: Lake) -> DataFrame:
-    """Stored watermarks after an ingest: the landing log plus the lake's appends."""
-    appended = lk.read_watermark_log(spark, lake.watermark_log)
-    return stored_watermarks(land.watermark_log.unionByName(appended))
-
-
 def scan_bounds(land: LandingFrames, records: DataFrame | None = None) -> DataFrame:
     """The frozen bound of every landed (tenant, scan, resource) for a chained sync.
 
