@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmlake.operators.joins import broadcast_if_small
+
 WATERMARK_KEY = ["tenant_id", "resource"]
 
 
@@ -26,10 +28,11 @@ def stored_watermarks(watermark_log: DataFrame) -> DataFrame:
 def join_watermarks(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Attaches each record's stored ``watermark`` (null when none).
 
-    The stored table has one row per tenant and resource, so it is tiny next
-    to the records; adaptive execution measures it and broadcasts it.
+    The stored table has one row per tenant and resource.  It is broadcast
+    once its row count is checked against a bound; a table above the bound
+    joins by sort-merge, where adaptive execution splits a hot tenant.
     """
-    return records.join(stored, WATERMARK_KEY, "left")
+    return records.join(broadcast_if_small(stored), WATERMARK_KEY, "left")
 
 
 def is_kept(src_ts: Column, watermark: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crmlake.operators.associations import continuation_links, with_company_ids
 from crmlake.operators.incremental import is_kept, join_watermarks, stored_watermarks
+from crmlake.operators.joins import broadcast_if_small
 from crmlake.operators.normalize import parse_records
 from crmlake.operators.pages import distinct_pages, unnest_pages, with_batch_identity
 from crmlake.schemas import ENVELOPE_COLUMNS
@@ -80,7 +81,8 @@ def classify(
     if bounds is None:
         joined = join_watermarks(records, stored_watermarks(watermark_log))
     else:
-        joined = records.join(bounds.select(*bound_keys, "watermark"), bound_keys, "left")
+        lookup = broadcast_if_small(bounds.select(*bound_keys, "watermark"))
+        joined = records.join(lookup, bound_keys, "left")
     passes = is_kept(F.col("src_ts"), F.col("watermark"))
     is_record = F.col("record_pos").isNotNull()
     reason = (

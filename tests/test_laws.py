@@ -115,3 +115,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
         assert {n: rows(n) for n in names} == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lookup_is_broadcast_only_under_its_bound(spark):
+    from crmlake.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    assert "broadcast" in broadcast_if_small(small, 10)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in broadcast_if_small(small, 9)._jdf.queryExecution().analyzed().toString().lower()
