@@ -13,6 +13,7 @@ Layout:
 * ``crmlake.plans``      whole jobs: ingest, incremental sync, views
 * ``crmlake.streaming``  the same jobs as Structured Streaming queries
 * ``crmlake.jobs``       one entry point per job, taking a landing folder
+  (``python -m crmlake`` runs any of them from the command line)
 """
 
 __version__ = "0.1.0"

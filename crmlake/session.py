@@ -11,7 +11,9 @@ The jobs compare and render instants in UTC and rely on a few settings:
 
 Jobs that write (history, ledgers, streaming checkpoints) put their output
 under the folder the cluster names in ``spark.checkpoint.dir``.  That folder
-must be on shared storage; the library never invents a local one.
+must be on shared storage; on a cluster the library never invents one, and
+only in local mode, where every task runs on one machine, does it name a
+scratch folder when the setting is missing.
 """
 
 from __future__ import annotations
