@@ -131,7 +131,7 @@ classified AS (
         src_ts IS NULL OR watermark IS NULL OR src_ts >= watermark AS passes
     FROM records
 ),
-judged AS (
+decided AS (
     SELECT *,
         NOT bad_time AND passes AS kept,
         CASE WHEN bad_time THEN 'bad_time'
@@ -146,7 +146,7 @@ history AS (
     SELECT tenant_id, resource, id, scan_id, batch_id, record_pos, company_ids, archived,
         coalesce(src_ts, extracted_at) AS updated_at, extracted_at, rec,
         CASE WHEN json_exists(rec, '$.properties') THEN json_extract(rec, '$.properties') ELSE rec END AS props
-    FROM judged WHERE kept AND reason IS NULL
+    FROM decided WHERE kept AND reason IS NULL
 ),
 current AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -159,7 +159,7 @@ current AS (
 """
 
 RECORD_IDENTITY_SQL = RECORDS_CTE + """
-SELECT tenant_id, scan_id, resource, page, record_pos, id FROM judged
+SELECT tenant_id, scan_id, resource, page, record_pos, id FROM decided
 """
 
 ASSOCIATION_IDS_SQL = RECORDS_CTE + """
@@ -175,28 +175,28 @@ FROM classified WHERE resource = 'deals' AND NOT link_missing
 
 RESOLVE_UPDATED_AT_SQL = RECORDS_CTE + """
 SELECT tenant_id, scan_id, resource, page, record_pos, src_ts, coalesce(src_ts, extracted_at) AS updated_at
-FROM judged WHERE NOT bad_time
+FROM decided WHERE NOT bad_time
 """
 
 NORMALIZE_TIMESTAMP_SQL = RECORDS_CTE + """
 SELECT tenant_id, scan_id, resource, page, record_pos, time_raw AS raw, src_ts AS ts
-FROM judged WHERE time_raw IS NOT NULL
+FROM decided WHERE time_raw IS NOT NULL
 """
 
 JOIN_WATERMARKS_SQL = RECORDS_CTE + """
 SELECT tenant_id, scan_id, resource, page, record_pos, src_ts, watermark
-FROM judged WHERE NOT bad_time
+FROM decided WHERE NOT bad_time
 """
 
 FILTER_INCREMENTAL_SQL = RECORDS_CTE + """
-SELECT tenant_id, scan_id, resource, page, record_pos FROM judged WHERE kept
+SELECT tenant_id, scan_id, resource, page, record_pos FROM decided WHERE kept
 """
 
 HIGH_WATERMARK_SQL = RECORDS_CTE + """
 SELECT c.tenant_id, c.scan_id, c.resource,
     greatest(n.newest_seen, s.watermark) AS newest
 FROM (SELECT DISTINCT tenant_id, scan_id, resource FROM pages) c
-LEFT JOIN (SELECT tenant_id, scan_id, resource, max(src_ts) AS newest_seen FROM judged
+LEFT JOIN (SELECT tenant_id, scan_id, resource, max(src_ts) AS newest_seen FROM decided
            GROUP BY tenant_id, scan_id, resource) n
     ON n.tenant_id = c.tenant_id AND n.scan_id = c.scan_id AND n.resource = c.resource
 LEFT JOIN stored s ON s.tenant_id = c.tenant_id AND s.resource = c.resource
@@ -205,7 +205,7 @@ LEFT JOIN stored s ON s.tenant_id = c.tenant_id AND s.resource = c.resource
 VALIDATE_RECORDS_SQL = RECORDS_CTE + """
 SELECT tenant_id, scan_id, resource, page, CAST(NULL AS INTEGER) AS record_pos, 'bad_body' AS reason FROM bad_pages
 UNION ALL
-SELECT tenant_id, scan_id, resource, page, record_pos, reason FROM judged WHERE reason IS NOT NULL
+SELECT tenant_id, scan_id, resource, page, record_pos, reason FROM decided WHERE reason IS NOT NULL
 """
 
 BATCH_IDENTITY_SQL = """
@@ -257,7 +257,7 @@ QUARANTINE_SUMMARY_SQL = RECORDS_CTE + """,
 rejections AS (
     SELECT tenant_id, scan_id, resource, page, 'bad_body' AS reason FROM bad_pages
     UNION ALL
-    SELECT tenant_id, scan_id, resource, page, reason FROM judged WHERE reason IS NOT NULL
+    SELECT tenant_id, scan_id, resource, page, reason FROM decided WHERE reason IS NOT NULL
 )
 SELECT tenant_id, resource, reason, count(*) AS rejected, count(DISTINCT (scan_id, page)) AS pages
 FROM rejections GROUP BY tenant_id, resource, reason
@@ -266,6 +266,6 @@ FROM rejections GROUP BY tenant_id, resource, reason
 WATERMARK_LAG_SQL = RECORDS_CTE + """
 SELECT n.tenant_id, n.resource, s.watermark, n.newest_landed,
     (epoch_us(n.newest_landed) - epoch_us(s.watermark)) / 1e6 AS lag_seconds
-FROM (SELECT tenant_id, resource, max(src_ts) AS newest_landed FROM judged GROUP BY tenant_id, resource) n
+FROM (SELECT tenant_id, resource, max(src_ts) AS newest_landed FROM decided GROUP BY tenant_id, resource) n
 LEFT JOIN stored s ON s.tenant_id = n.tenant_id AND s.resource = n.resource
 """

@@ -154,12 +154,12 @@ FROM history GROUP BY tenant_id, resource, id
 LATE_VERSIONS_SQL = HISTORY_CTE + """,
 created AS (SELECT DISTINCT ON (scan_id) scan_id, created_at FROM scan_log ORDER BY scan_id, seq DESC),
 dated AS (SELECT h.*, c.created_at FROM history h LEFT JOIN created c ON c.scan_id = h.scan_id),
-judged_rows AS (
+dated_rows AS (
     SELECT d.*, (SELECT max(e.updated_at) FROM dated e
                  WHERE e.tenant_id = d.tenant_id AND e.resource = d.resource AND e.id = d.id
                    AND e.created_at < d.created_at) AS newer_seen
     FROM dated d
 )
 SELECT tenant_id, resource, id, scan_id, batch_id, record_pos, updated_at, newer_seen
-FROM judged_rows WHERE updated_at < newer_seen
+FROM dated_rows WHERE updated_at < newer_seen
 """

@@ -30,7 +30,7 @@ chain_last AS (
                 AND p.page = c.last_page
 ),
 chain_rows AS (SELECT tenant_id, scan_id, resource, count(*) AS records FROM history GROUP BY ALL),
-chain_newest AS (SELECT tenant_id, scan_id, resource, max(src_ts) AS newest_seen FROM judged GROUP BY ALL),
+chain_newest AS (SELECT tenant_id, scan_id, resource, max(src_ts) AS newest_seen FROM decided GROUP BY ALL),
 progress AS (
     SELECT r.scan_id, r.tenant_id, r.resource,
         coalesce(l.pages, 0) AS pages, coalesce(h.records, 0) AS records, l.next_cursor,
@@ -110,7 +110,7 @@ completed AS (
 completed_resources AS (
     SELECT scan_id, tenant_id, created_at, unnest(resources) AS resource FROM completed
 ),
-newest AS (SELECT tenant_id, scan_id, resource, max(src_ts) AS newest_seen FROM judged GROUP BY ALL),
+newest AS (SELECT tenant_id, scan_id, resource, max(src_ts) AS newest_seen FROM decided GROUP BY ALL),
 contributions AS (
     SELECT c.tenant_id, c.resource, least(n.newest_seen, c.created_at) AS watermark
     FROM completed_resources c

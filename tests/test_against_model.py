@@ -1,6 +1,6 @@
 """Every core job compared row for row with the plain-Python model.
 
-The model (tests/reference_model.py) applies the documented rules with
+The model (tests/rule_model.py) applies the documented rules with
 ``json`` and ``datetime``; the jobs run the Spark plans.  Both read the same
 small tables, including the copy with nulls, repeated rows and keys.
 """
@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 
 from crmlake import jobs
-from tests.reference_model import PLAIN_NUMBER, Model
+from tests.rule_model import PLAIN_NUMBER, Model
 
 
 @pytest.fixture(scope="module")

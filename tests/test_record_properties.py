@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from crmlake import schemas
 from crmlake.operators.normalize import parse_records
 from crmlake.operators.pages import distinct_pages, unnest_pages
-from tests import reference_model as rm
+from tests import rule_model as rm
 
 ABSENT = object()
 
