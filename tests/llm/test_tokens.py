@@ -14,7 +14,7 @@ from crmlake.llm.token_counts import count_in_chunks, token_counts
 
 PARTS = [
     "the", "The", "don't", "we'll", " ", "  ", "\n", "\n\n", "\t", " \n", "\r\n", "\x0b", "\x1c", "\x1f ", "\x00", "\u00a0", "\u2003", "\u0085",
-    "123", "4", "é", "e\u0301", "\u0301", "İ", "Σς", "漢字", "😀", "👩‍👩‍👧", "!?", "...", "'", "'r", "e", "<|endoftext|>", "<|startoftext|>", "<|end", "of", "text|>", "ab" * 40, "\u200b", "ẞ",
+    "123", "4", "é", "e\u0301", "\u0301", "İ", "Σς", "漢字", "😀", "👩‍👩‍👧", "!?", "...", "'", "'r", "e", "<|endoftext|>", "<|startoftext|>", "<|end", "of", "text|>", "ab" * 40, "\u200b", "ẞ", "Èa", "ı", "ŉ", "ǅ", "ªº", "***", "_", "`", "|", ">",
 ]
 
 
