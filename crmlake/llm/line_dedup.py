@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.llm.common import BLANKS, WORD, broadcast_small, saved
+from crmlake.llm.common import BLANK_RUN, BLANKS, WORD, broadcast_small, saved
 
 #: Segments carry their line's digest, so equal lines are joined once.
 DIGEST = ("h0", "h1")
@@ -26,7 +26,7 @@ def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
 
 
 def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Column]:
-    """Keys of a line's own segments, and of the substrings of it that could be a segment of another line.
+    """Keys of a line's own segments, and of the other substrings of it that could be a segment of another line.
 
     A line looks for lines of its own length and of up to ``edits``
     characters less.  The windows of places follow from the edits that can
@@ -35,12 +35,12 @@ def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Colu
     parts = edits + 1
     own, seek = [], []
     for number in range(parts):
-        start, size = _segment(length, number, parts)
-        own.append(F.xxhash64(length, F.lit(number), F.substring(line, start, size)))
         for shorter in range(parts):
             start, size = _segment(length - shorter, number, parts)
             low, high = max(-number, shorter - (edits - number)), min(number, shorter + (edits - number))
-            seek += [F.xxhash64(length - shorter, F.lit(number), F.substring(line, start + move, size)) for move in range(low, high + 1)]
+            for move in range(low, high + 1):
+                key = F.xxhash64(length - shorter, F.lit(number), F.substring(line, start + move, size))
+                (own if shorter == move == 0 else seek).append(key)
     return F.array(*own), F.array_distinct(F.array(*seek))
 
 
@@ -52,21 +52,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     than ``min_words`` words are left alone.
     """
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("number", "raw"))
-    lines = rows.select("id", "number", F.btrim("raw", F.lit(BLANKS)).alias("line")).where(
-        F.col("id").isNotNull() & (F.regexp_count("line", F.lit(WORD)) >= min_words)
+    long_enough = f"^{BLANK_RUN[:-1]}*(?:{WORD}{BLANK_RUN}){{{min_words - 1}}}[^\\x20\\x09-\\x0D]"
+    lines = rows.where(F.col("id").isNotNull() & F.col("raw").rlike(long_enough)).select(
+        "id", "number", F.btrim("raw", F.lit(BLANKS)).alias("line")
     )
     digests = [F.xxhash64(F.lit(k), "line").alias(name) for k, name in enumerate(DIGEST)]
-    places = saved(lines.select(*digests, "id", "number"))
-
-    own, seek = segment_keys(F.col("line"), F.length("line"), edits)
-    keyed = lines.select(*digests, own.alias("own"), seek.alias("seek"))
-    index = keyed.select(*DIGEST, F.explode("own").alias("key")).distinct()
-    probe = keyed.select(F.col("h0").alias("g0"), F.col("h1").alias("g1"), F.explode("seek").alias("key")).distinct()
-    pairs = saved(index.join(probe, "key").where("h0 <> g0 or h1 <> g1").select(
-        F.least(F.struct("h0", "h1"), F.struct(F.col("g0").alias("h0"), F.col("g1").alias("h1"))).alias("a"),
-        F.greatest(F.struct("h0", "h1"), F.struct(F.col("g0").alias("h0"), F.col("g1").alias("h1"))).alias("b"),
-    ).distinct())
-    near = _later_of_near(lines.select(*digests, "id", "number", "line"), pairs, edits)
+    own, seek = segment_keys(F.col("line"), F.col("size"), edits)
+    places = saved(lines.withColumn("size", F.length("line")).select(*digests, "id", "number", own.alias("own"), seek.alias("seek")))
+    near = _later_of_near(lines.select(*digests, "id", "number", "line"), places, edits)
 
     first = places.groupBy(*DIGEST).agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = places.join(first, list(DIGEST)).where(F.struct("id", "number") > F.col("first")).select("id", "number")
@@ -74,15 +67,26 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     return copies.union(close).groupBy("id").agg(F.collect_set("number").alias("lines"))
 
 
-def _later_of_near(lines: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
-    """Digests of the lines within ``edits`` of a line that occurs earlier."""
-    wanted = saved(pairs.select("a.*").union(pairs.select("b.*")).distinct())
+def _later_of_near(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
+    """Digests of the lines within ``edits`` of a different line that occurs earlier.
+
+    Keys that only one line has are left out first, so texts are fetched for
+    few lines, and the join on a key keeps none but the close pairs.
+    """
+    keys = places.select(*DIGEST, F.explode("own").alias("key"), F.lit(True).alias("own")).union(
+        places.select(*DIGEST, F.explode("seek").alias("key"), F.lit(False).alias("own"))
+    )
+    shared = keys.groupBy("key").agg(F.min("h0").alias("low"), F.max("h0").alias("high"), F.max("own").alias("any")).where("low < high and any")
+    linked = saved(keys.join(shared.select("key"), "key").distinct())
+    wanted = saved(linked.select(*DIGEST).distinct())
     some = lines.join(broadcast_small(wanted, wanted.count()), list(DIGEST), "left_semi")
-    texts = saved(some.groupBy(*DIGEST).agg(F.min(F.struct("id", "number", "line")).alias("at")))
-    named = texts.select(F.struct(*DIGEST).alias("h"), "at")
-    a, b = named.select(F.col("h").alias("a"), F.col("at").alias("x")), named.select(F.col("h").alias("b"), F.col("at").alias("y"))
-    close = pairs.join(a, "a").join(b, "b").where(F.levenshtein("x.line", "y.line", edits) >= 0)
-    return saved(close.select(F.when(F.struct("x.id", "x.number") < F.struct("y.id", "y.number"), F.col("b")).otherwise(F.col("a")).alias("h")).select("h.*").distinct())
+    texts = some.groupBy(*DIGEST).agg(F.min(F.struct("id", "number", "line")).alias("at"))
+    told = saved(linked.join(texts, list(DIGEST)))
+    a = told.where("own").select("key", F.struct(*DIGEST).alias("a"), F.col("at").alias("x"))
+    b = told.select("key", F.struct(*DIGEST).alias("b"), F.col("at").alias("y"))
+    close = a.join(b, (a["key"] == b["key"]) & (F.col("a") != F.col("b")) & (F.levenshtein("x.line", "y.line", edits) >= 0))
+    later = F.when(F.struct("x.id", "x.number") < F.struct("y.id", "y.number"), F.col("b")).otherwise(F.col("a"))
+    return saved(close.select(later.alias("h")).select("h.*").distinct())
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 5) -> DataFrame:
