@@ -4,14 +4,12 @@ from crmlake.functions.identity import batch_identity, partition_keys, tenant_ha
 from crmlake.functions.json_fields import (
     as_text,
     field,
-    is_json_null,
     json_is_number,
     json_truthy,
     json_flag,
     json_string,
     object_fields,
     parse_amount,
-    present,
 )
 from crmlake.functions.timestamps import (
     epoch_millis_to_timestamp,
@@ -23,7 +21,7 @@ from crmlake.functions.timestamps import (
 
 __all__ = [
     "as_text", "batch_identity", "epoch_millis_to_timestamp", "field", "format_timestamp",
-    "is_json_null", "json_is_number", "json_truthy", "json_flag", "json_string", "object_fields", "parse_amount",
-    "parse_iso_timestamp", "partition_keys", "present", "tenant_hash",
+    "json_is_number", "json_truthy", "json_flag", "json_string", "object_fields", "parse_amount",
+    "parse_iso_timestamp", "partition_keys", "tenant_hash",
     "utc_month", "utc_year",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal or exponent number: optional sign, digits with an optional
 # fraction (or a fraction alone such as .5) and an optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def field(v: Column, path: str) -> Column:
@@ -19,16 +19,6 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def is_json_null(v: Column) -> Column:
-    """True for a JSON ``null`` value (false for an absent key)."""
-    return F.coalesce(F.is_variant_null(v), F.lit(False))
-
-
-def present(v: Column) -> Column:
-    """Key present with a non-null value."""
-    return v.isNotNull() & ~is_json_null(v)
-
-
 def as_text(v: Column) -> Column:
     """A scalar as text: strings unchanged, numbers as their digits, objects as JSON."""
     return F.try_variant_get(v, "$", "string")

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 # Largest epoch millisecond value that still falls in year 9999.
 MAX_EPOCH_MILLIS = 253402300799999
 
-_ISO_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A date, alone or with a time, which may have a fraction and a zone given as Z or an offset.
+_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?\s*" + _ZONE + r"?)?\z"
+# Spark reads a zone only behind seconds.
+_NO_SECONDS = r"^(.{10}[T ][0-9]{2}:[0-9]{2})(?![0-9:])"
+_ZONED = r":[0-9.]+\s*" + _ZONE + r"\z"
 
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:
@@ -29,11 +33,12 @@ def parse_iso_timestamp(text: Column) -> Column:
     Text with a zone suffix is converted to UTC; text without one is taken
     as UTC wall time whatever the session time zone.  Anything else is null.
     """
-    instant = text.try_cast("timestamp")
-    wall = text.try_cast("timestamp_ntz")
+    full = F.regexp_replace(text, _NO_SECONDS, "$1:00")
+    instant = full.try_cast("timestamp")
+    wall = full.try_cast("timestamp_ntz")
     utc_wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
-    parsed = F.when(text.rlike(_ZONE_SUFFIX), instant).otherwise(utc_wall)
-    return F.when(text.rlike(_ISO_START), F.date_trunc("millisecond", parsed))
+    parsed = F.when(text.rlike(_ZONED), instant).otherwise(utc_wall)
+    return F.when(text.rlike(_ISO), F.date_trunc("millisecond", parsed))
 
 
 def format_timestamp(ts: Column) -> Column:

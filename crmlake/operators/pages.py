@@ -43,9 +43,13 @@ def distinct_pages(
 def page_results(body: Column) -> Column:
     """The ``results`` array of a page body, each element kept as JSON text.
 
-    Null when the body is not a JSON object holding a ``results`` array.
+    Null when the body is not a JSON object holding a ``results`` array, and
+    nothing else.  The parser stops at an object's end and would not notice
+    text behind it, so the body is read as the only element of an array.
     """
-    return F.from_json(body, _RESULTS).getField("results")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{_RESULTS}>")
+    alone = F.filter(F.array(parsed), lambda x: F.size(x) == 1)
+    return F.get(F.get(alone, F.lit(0)), F.lit(0)).getField("results")
 
 
 def with_results(pages: DataFrame) -> DataFrame:
@@ -81,11 +85,6 @@ def unnest_pages(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     return exploded.where(F.col("record_pos").isNotNull()).drop("bad_body")
 
 
-def bad_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose body is not a JSON object with a ``results`` array."""
-    return with_results(pages).where(F.col("bad_body")).select(*PAGE_KEY)
-
-
 def with_batch_identity(df: DataFrame) -> DataFrame:
     """Adds the page's stable 64-hex ``batch_id``."""
     return df.withColumn(

@@ -116,14 +116,17 @@ def list_scans(summary: DataFrame, status: DataFrame, tenant_id: str, limit: int
 
 def _number(text: Column) -> Column:
     """A header value as a number when it is a plain decimal, blanks around allowed."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(" \t\r\n"))
     return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
 
 
 def _http_date(text: Column) -> Column:
-    """An RFC 7231 date such as ``Wed, 07 Jan 2026 10:00:05 GMT`` to an instant."""
-    t = F.regexp_replace(F.trim(text), r"^[A-Za-z]{3},\s*", "")
-    return F.try_to_timestamp(t, F.lit("dd MMM yyyy HH:mm:ss z"))
+    """A date in one of the three forms that HTTP allows to an instant; the forms without a zone mean GMT."""
+    t = F.regexp_replace(F.btrim(text, F.lit(" \t\r\n")), r"^[A-Za-z]+,?\s+", "")
+    common = F.try_to_timestamp(t, F.lit("dd MMM yyyy HH:mm:ss z"))
+    dashed = F.try_to_timestamp(t, F.lit("dd-MMM-yy HH:mm:ss z"))
+    plain = F.concat(F.regexp_replace(t, r"\s+", " "), F.lit(" GMT"))
+    return F.coalesce(common, dashed, F.try_to_timestamp(plain, F.lit("MMM d HH:mm:ss yyyy z")))
 
 
 def retry_schedule(fetch_log: DataFrame) -> DataFrame:

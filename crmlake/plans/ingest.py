@@ -101,10 +101,11 @@ def watermark_commits(classified: DataFrame, scan_log: DataFrame) -> DataFrame:
 
 
 def _write_all(classified: DataFrame, scan_log: DataFrame, lake: Lake) -> None:
+    loads = classified.select("load_id")
     history = to_history(classified).withColumn("load_id", F.col("scan_id"))
-    lk.write_history(history, lake.history)
-    lk.write_quarantine(rejected(classified).withColumn("load_id", F.col("scan_id")), lake.quarantine)
-    lk.write_page_log(page_progress(classified), lake.page_log)
+    lk.write_history(history, lake.history, loads)
+    lk.write_quarantine(rejected(classified).withColumn("load_id", F.col("scan_id")), lake.quarantine, loads)
+    lk.write_page_log(page_progress(classified), lake.page_log, loads)
     lk.append_watermarks(watermark_commits(classified, scan_log), lake.watermark_log)
 
 

@@ -8,8 +8,9 @@ Layout under one root folder::
     watermark_log/scan_id=<scan>/...   watermarks appended by completed scans
     raw_pages/tenant_id=<t>/...                  durable landing copy of fetched pages
 
-Every write is a dynamic partition overwrite keyed by the load, so writing a
-load again replaces exactly its earlier rows and leaves other loads alone.
+Every write is a partition overwrite keyed by the load: writing a load again
+replaces all of its earlier rows, also where it has none any more, and leaves
+other loads alone.
 A load is a deterministic unit (one scan in batch ingest, one micro-batch in
 streaming), never a per-run id, so a replay lands in the same folders.
 Year and month come from the page's extraction time, which is stored with
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +65,35 @@ class Lake:
         return f"{self.root}/current"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def _files_of(spark: SparkSession, path: str, touched: DataFrame) -> set[str]:
+    """Files under ``path`` with rows in the partitions that ``touched`` names; none before the first write."""
+    names = touched.columns
+    try:
+        table = spark.read.schema(", ".join(f"{name} string" for name in names)).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return set()
+        raise
+    stored = table.select(*names, F.col("_metadata.file_path").alias("file"))
+    return {r.file for r in stored.join(touched.distinct(), names, "left_semi").select("file").distinct().toLocalIterator()}
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: list[str], touched: DataFrame) -> None:
+    """Writes ``rows`` so that they are all that is left in the partitions that ``touched`` names.
+
+    ``touched`` has some of the partition columns, for example the loads
+    being written.  Spark's overwrite replaces the partitions that get rows;
+    those of ``touched`` that get none any more are overwritten with an
+    empty table afterwards.  Readers may see such a partition's old rows
+    until then, and running the write again finishes an interrupted one.
+    """
+    spark = rows.sparkSession
+    before = _files_of(spark, path, touched)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    if before:
+        nothing = rows.drop(*partition_by).schema
+        for folder in sorted({file.rpartition("/")[0] for file in before & _files_of(spark, path, touched)}):
+            spark.createDataFrame([], nothing).write.mode("overwrite").parquet(folder)
 
 
 def with_partition_columns(rows: DataFrame) -> DataFrame:
@@ -78,10 +102,11 @@ def with_partition_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[c.alias(n) for n, c in keys.items()])
 
 
-def write_history(rows: DataFrame, path: str) -> None:
+def write_history(rows: DataFrame, path: str, loads: DataFrame | None = None) -> None:
     """Writes envelope rows carrying ``load_id`` as partitioned Parquet.
 
-    Only the partitions of the loads present are replaced.  Rows are
+    All earlier rows of the loads in ``loads`` (by default those of ``rows``)
+    are replaced, other loads stay.  Rows are
     rebalanced on the partition columns first: adaptive execution packs
     small folders into few tasks and splits a hot tenant's folder into
     several files of the advisory size, so neither tiny files nor one giant
@@ -93,7 +118,7 @@ def write_history(rows: DataFrame, path: str) -> None:
     )
     balanced = out.hint("rebalance", *PARTITION_COLUMNS)
     clustered = balanced.sortWithinPartitions(*PARTITION_COLUMNS, "tenant_id", "id")
-    _overwrite_partitions(clustered, path, PARTITION_COLUMNS)
+    replace_partitions(clustered, path, PARTITION_COLUMNS, rows.select("load_id") if loads is None else loads)
 
 
 def read_history(
@@ -123,23 +148,26 @@ def read_history_partitions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.HISTORY).parquet(path)
 
 
-def write_page_log(pages: DataFrame, path: str) -> None:
+def write_page_log(pages: DataFrame, path: str, loads: DataFrame | None = None) -> None:
     """Writes page progress rows, partitioned by scan and load.
 
     Partitioning by scan lets a later load check for already-recorded pages
     by reading only the folders of the scans it contains.
     """
     cols = [f.name for f in schemas.PAGE_LOG.fields]
-    _overwrite_partitions(pages.select(*cols).hint("rebalance", "scan_id", "load_id"), path, ["scan_id", "load_id"])
+    balanced = pages.select(*cols).hint("rebalance", "scan_id", "load_id")
+    replace_partitions(balanced, path, ["scan_id", "load_id"], pages.select("load_id") if loads is None else loads)
 
 
 def read_page_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PAGE_LOG).parquet(path)
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
+def write_quarantine(rows: DataFrame, path: str, loads: DataFrame | None = None) -> None:
+    """Writes rejected rows; earlier ones of the loads in ``loads``, by default those of ``rows``, are replaced."""
     cols = [f.name for f in schemas.QUARANTINE.fields]
-    _overwrite_partitions(rows.select(*cols).hint("rebalance", "load_id"), path, ["load_id"])
+    balanced = rows.select(*cols).hint("rebalance", "load_id")
+    replace_partitions(balanced, path, ["load_id"], rows.select("load_id") if loads is None else loads)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -153,7 +181,7 @@ def append_watermarks(rows: DataFrame, path: str) -> None:
     free of growing duplicates; readers take the maximum per key anyway.
     """
     cols = [f.name for f in schemas.WATERMARK_LOG.fields]
-    _overwrite_partitions(rows.select(*cols), path, ["scan_id"])
+    replace_partitions(rows.select(*cols), path, ["scan_id"], rows.select("scan_id"))
 
 
 def read_watermark_log(spark: SparkSession, path: str) -> DataFrame:

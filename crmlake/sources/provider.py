@@ -20,13 +20,13 @@ read fails (``on_cycle=fail``) or the chain ends after that page
 
 Options:
 
-``chains``     JSON list of ``[tenant_id, scan_id]`` pairs to fetch
+``chains``     JSON list of ``[tenant_id, scan_id]`` pairs to fetch; a third element
+               such as ``{"deals": ["cursor", 7]}`` continues a resource's chain at
+               that cursor, numbering its pages from 7
 ``resources``  comma-separated resources (default: all eight)
 ``limit``      page size, clamped to 1..100 (default 100)
-``after``      cursor to start every chain from (default: the beginning)
 ``properties`` comma-separated deal properties (deals only; default list below)
 ``archived``   ``true`` to read archived deals
-``max_pages``  stop a chain after this many pages (default: no limit)
 ``transport``  ``http`` (with ``base_url`` and ``token_env``, the name of an
                executor environment variable holding the token) or
                ``recorded`` (with ``recorded_path``, see :class:`RecordedTransport`)
@@ -36,8 +36,10 @@ Options:
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
+import re
 import sys
 import time
 import urllib.error
@@ -45,7 +47,7 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from email.utils import parsedate_to_datetime
+from email.utils import mktime_tz, parsedate_tz
 from pathlib import Path
 
 from pyspark import cloudpickle
@@ -112,34 +114,36 @@ class Response:
     extracted_at: datetime | None = None
 
 
-def retry_wait(response: Response, attempt: int, now: datetime) -> float | None:
-    """Seconds to wait before retrying, or None when the response is not retryable.
+def plain_number(text: str | None) -> float | None:
+    """A header value as a number when it is a plain decimal, with or without blanks around it."""
+    return float(text) if text and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text, re.ASCII) else None
 
-    Transport errors, 429 and 5xx are retried; ``Retry-After`` (seconds or
-    an HTTP date) wins over the rate-limit interval header (milliseconds);
-    an unreadable header keeps the exponential wait, and a negative wait
-    becomes 0.
+
+def requested_delay(headers: dict, now: datetime) -> float | None:
+    """Seconds that the provider asks to wait, None when it names no readable time.
+
+    ``Retry-After`` holds seconds or a date; the rate-limit interval counts
+    only when that header is absent.
     """
-    code = response.status
-    if code is not None and code != 429 and not 500 <= code <= 599:
+    after = header(headers, "Retry-After")
+    if after is None:
+        millis = plain_number(header(headers, RATE_LIMIT_INTERVAL_HEADER))
+        return None if millis is None else millis / 1000
+    seconds = plain_number(after)
+    if seconds is not None:
+        return seconds
+    parts = parsedate_tz(after)
+    return None if parts is None else mktime_tz(parts) - now.timestamp()
+
+
+def delay_before_retry(response: Response, attempt: int, now: datetime) -> float | None:
+    """Seconds until the next attempt; None for a response that another attempt cannot mend."""
+    if response.status is None:
+        return RETRY_DELAY * 2**attempt
+    if response.status != 429 and response.status // 100 != 5:
         return None
-    backoff = RETRY_DELAY * 2**attempt
-    if code is None:
-        return backoff
-    retry_after = header(response.headers, "Retry-After")
-    interval = header(response.headers, RATE_LIMIT_INTERVAL_HEADER)
-    wait = backoff
-    try:
-        if retry_after is not None:
-            try:
-                wait = float(retry_after)
-            except ValueError:
-                wait = (parsedate_to_datetime(retry_after) - now).total_seconds()
-        elif interval is not None:
-            wait = float(interval) / 1000
-    except (ValueError, TypeError, OverflowError):
-        wait = backoff
-    return max(0.0, wait)
+    asked = requested_delay(response.headers, now)
+    return RETRY_DELAY * 2**attempt if asked is None else max(asked, 0.0)
 
 
 class HttpTransport:
@@ -157,13 +161,13 @@ class HttpTransport:
         request = urllib.request.Request(url, headers={
             "Authorization": f"Bearer {self.token}", "Accept": "application/json",
         })
-        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+        stamp = datetime.now(timezone.utc)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as r:
                 return Response(r.status, dict(r.headers), r.read().decode("utf-8"), extracted_at=stamp)
         except urllib.error.HTTPError as err:
             return Response(err.code, dict(err.headers or {}), None, str(err.code), stamp)
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
+        except (OSError, http.client.HTTPException) as err:  # a response cut off half way is the latter
             return Response(None, {}, None, type(err).__name__, stamp)
 
 
@@ -181,6 +185,8 @@ class RecordedTransport:
 
     def __init__(self, recorded_path: str):
         self.root = Path(recorded_path)
+        if not self.root.is_dir():
+            raise ProviderError(f"no recorded responses in {recorded_path}")
         self._chains: dict = {}
 
     def _load(self, folder: Path) -> dict:
@@ -213,7 +219,7 @@ class RecordedTransport:
         if row is None:
             return None
         stamp = datetime.fromisoformat(row["extracted_at"].replace("Z", "+00:00"))
-        stamp = stamp.astimezone(timezone.utc).replace(tzinfo=None) if stamp.tzinfo else stamp
+        stamp = stamp if stamp.tzinfo else stamp.replace(tzinfo=timezone.utc)
         return Response(200, {}, row["body"], extracted_at=stamp)
 
 
@@ -241,7 +247,7 @@ def fetch(transport, chain, path: str, params: dict, sleep=time.sleep) -> tuple[
                 return json.loads(response.body), response.extracted_at, response.body
             except ValueError as err:
                 raise ProviderError("provider returned malformed JSON") from err
-        wait = retry_wait(response, attempt, datetime.now(timezone.utc))
+        wait = delay_before_retry(response, attempt, datetime.now(timezone.utc))
         if wait is None:
             raise ProviderError(f"provider request failed with status {response.status}")
         if attempt >= RETRIES:
@@ -250,65 +256,80 @@ def fetch(transport, chain, path: str, params: dict, sleep=time.sleep) -> tuple[
     return None
 
 
-def clamp_limit(value) -> int:
-    return min(max(int(value), 1), 100)
+@dataclass(frozen=True)
+class Paging:
+    """How a resource's pages are asked for: the cursor's parameter, and whether a page size is allowed."""
+
+    parameter: str
+    sized: bool = True
+
+    def following(self, answer: dict) -> str | None:
+        """The cursor of the page after ``answer``, None on the last one."""
+        if self.parameter == "offset":
+            cursor = answer["offset"] if answer.get("hasMore") else None
+        else:
+            cursor = answer
+            for name in ("paging", "next", "after"):
+                cursor = cursor.get(name) if isinstance(cursor, dict) else None
+        return None if cursor is None else str(cursor)
+
+
+PAGING = {"cursor": Paging("after"), "offset": Paging("offset"), "snapshot": Paging("after", sized=False)}
 
 
-def request_params(resource: str, cursor: str | None, options: dict) -> dict:
-    """Query parameters of one page request."""
-    _, properties, style = RESOURCES[resource]
-    params: dict = {} if style == "snapshot" else {"limit": clamp_limit(options.get("limit", 100))}
+def page_query(resource: str, options: dict) -> dict:
+    """Query parameters that all pages of a resource's chain share."""
+    _, fields, style = RESOURCES[resource]
+    query = {"limit": sorted((1, int(options.get("limit", 100)), 100))[1]} if PAGING[style].sized else {}
     if resource == "deals":
-        chosen = options.get("properties")
-        if chosen:
-            properties = chosen
-        params["associations"] = "companies"
-        if options.get("archived") is not None:
-            params["archived"] = "true" if str(options["archived"]).lower() == "true" else "false"
-    if properties:
-        params["properties"] = properties
-    if cursor is not None:
-        params["offset" if style == "offset" else "after"] = cursor
-    return params
-
-
-def next_cursor(resource: str, data: dict) -> str | None:
-    """The cursor of the next page, or None on a chain's last page."""
-    if RESOURCES[resource][2] == "offset":
-        return str(data["offset"]) if data.get("hasMore") else None
-    after = ((data.get("paging") or {}).get("next") or {}).get("after")
-    return None if after is None else str(after)
+        fields = options.get("properties") or fields
+        query["associations"] = "companies"
+        if "archived" in options:
+            query["archived"] = str(options["archived"]).lower()
+    return query | ({"properties": fields} if fields else {})
+
+
+def follow(transport, chain, path: str, query: dict, paging: Paging, cursor: str | None, page: int = 0, on_cycle: str = "fail"):
+    """All pages of a chain from ``cursor`` on: (number, cursor, next cursor, time, text) of each.
+
+    Ends at the page that names no next cursor, or where a recording of an
+    unfinished scan ends.
+    """
+    visited = set()
+    while cursor not in visited:
+        visited.add(cursor)
+        answer = fetch(transport, chain, path, query if cursor is None else query | {paging.parameter: cursor})
+        if answer is None:
+            return
+        content, stamp, text = answer
+        following = paging.following(content)
+        if following in visited and following is not None and on_cycle == "fail":
+            raise ProviderError(f"repeated pagination cursor in {path} of {chain}")
+        yield page, cursor, following, stamp, text
+        if following is None:
+            return
+        cursor, page = following, page + 1
 
 
 class ChainPartition(InputPartition):
-    def __init__(self, tenant_id: str, scan_id: str, resource: str):
+    """One chain, and where to continue it."""
+
+    def __init__(self, tenant_id: str, scan_id: str, resource: str, cursor: str | None = None, page: int = 0):
         super().__init__((tenant_id, scan_id, resource))
         self.tenant_id, self.scan_id, self.resource = tenant_id, scan_id, resource
+        self.cursor, self.page = cursor, page
 
 
 def read_chain(transport, partition: ChainPartition, options: dict):
-    """Yields the raw page rows of one chain, following its cursors."""
+    """Yields the raw page rows of one chain."""
     chain = (partition.tenant_id, partition.scan_id, partition.resource)
-    path = RESOURCES[partition.resource][0]
-    max_pages = int(options["max_pages"]) if options.get("max_pages") else None
-    cursor = options.get("after") or None
-    seen: set = set()
-    page = 0
-    while max_pages is None or page < max_pages:
-        fetched = fetch(transport, chain, path, request_params(partition.resource, cursor, options))
-        if fetched is None:
-            return
-        data, stamp, raw = fetched
-        following = next_cursor(partition.resource, data)
-        cycle = following is not None and (following == cursor or following in seen)
-        if cycle and options.get("on_cycle", "fail") == "fail":
-            raise ProviderError(f"repeated pagination cursor in chain {chain}")
-        yield (*chain[:2], partition.resource, page, cursor, following, stamp, raw)
-        if following is None or cycle:
-            return
-        if cursor is not None:
-            seen.add(cursor)
-        cursor, page = following, page + 1
+    path, _, style = RESOURCES[partition.resource]
+    pages = follow(
+        transport, chain, path, page_query(partition.resource, options), PAGING[style],
+        partition.cursor, partition.page, options.get("on_cycle", "fail"),
+    )
+    for row in pages:
+        yield (*chain, *row)
 
 
 class CrmPagesReader(DataSourceReader):
@@ -318,11 +339,14 @@ class CrmPagesReader(DataSourceReader):
     def partitions(self):
         chains = json.loads(self.options.get("chains", "[]"))
         if self.options.get("catalog", "false").lower() == "true":
-            tenants = dict.fromkeys(t for t, _ in chains)
+            tenants = dict.fromkeys(chain[0] for chain in chains)
             return [ChainPartition(t, "", "catalog") for t in tenants]
         names = self.options.get("resources") or ",".join(RESOURCES)
         resources = list(dict.fromkeys(r.strip() for r in names.split(",") if r.strip()))
-        return [ChainPartition(t, s, r) for t, s in chains for r in resources]
+        return [
+            ChainPartition(tenant, scan, resource, *(starts[0].get(resource, ()) if starts else ()))
+            for tenant, scan, *starts in chains for resource in resources
+        ]
 
     def read(self, partition: ChainPartition):
         transport = make_transport(self.options)
@@ -402,22 +426,11 @@ def fetch_link_pages(continuations, options: dict):
     def fetch_partition(frames):
         transport = make_transport(options)
         for frame in frames:
-            rows = []
-            for tenant, scan, deal, after in frame.itertuples(index=False):
-                chain = (tenant, scan, "deals")
-                path = DEAL_COMPANY_LINKS.format(deal_id=deal)
-                seen, page, cursor = set(), 0, after
-                while cursor is not None:
-                    if cursor in seen:
-                        raise ProviderError(f"repeated association cursor for deal {deal}")
-                    seen.add(cursor)
-                    fetched = fetch(transport, chain, path, {"after": cursor, "limit": 100})
-                    if fetched is None:
-                        break
-                    data, stamp, raw = fetched
-                    following = next_cursor("deals", data)
-                    rows.append((tenant, scan, deal, page, cursor, following, stamp, raw))
-                    cursor, page = following, page + 1
+            rows = [
+                (tenant, scan, deal, *page)
+                for tenant, scan, deal, after in frame.itertuples(index=False)
+                for page in follow(transport, (tenant, scan, "deals"), DEAL_COMPANY_LINKS.format(deal_id=deal), {"limit": 100}, PAGING["cursor"], after)
+            ]
             yield pd.DataFrame(rows, columns=["tenant_id", "scan_id", "deal_id", "page", "cursor",
                                               "next_cursor", "extracted_at", "body"])
 

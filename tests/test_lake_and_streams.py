@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from crmlake import jobs
+from crmlake import jobs, schemas
 from crmlake.operators import current as cur
+from crmlake.plans import current_table
 from crmlake.plans import ingest as ingest_plan
 from crmlake.session import run_dir
 from crmlake.sources import lake as lk
 from crmlake.sources.lake import Lake
+from crmlake.streaming import ingest as streaming
 
 KEY = ["batch_id", "record_pos"]
 
@@ -53,6 +57,37 @@ def test_rewrite_of_one_load_leaves_others(spark, small_dir):
     assert after == before
 
 
+def test_a_smaller_rewrite_leaves_nothing_of_its_load(spark):
+    def envelope(*resources):
+        rows = [("t", r, "1", "s", "b", 0, None, None, None, False, None, datetime(2026, 1, 2), load) for r, load in resources]
+        return spark.createDataFrame(rows, StructType([*schemas.ENVELOPE.fields, StructField("load_id", StringType())]))
+
+    lake = Lake(run_dir(spark, "test_smaller_rewrite"))
+    lk.write_history(envelope(("deals", "7"), ("companies", "7"), ("companies", "8")), lake.history)
+    lk.write_history(envelope(("deals", "7")), lake.history)
+    left = lk.read_history_partitions(spark, lake.history).select("resource", "load_id").collect()
+    assert sorted(map(tuple, left)) == [("companies", "8"), ("deals", "7")]
+
+    rejects = spark.createDataFrame([("t", "s", "deals", 0, 0, "missing_id", "7"), ("t", "s", "deals", 0, 1, "missing_id", "8")], schemas.QUARANTINE)
+    loads = rejects.where("load_id = '7'").select("load_id")
+    lk.write_quarantine(rejects, lake.quarantine)
+    lk.write_quarantine(rejects.limit(0), lake.quarantine, loads)
+    assert [r.load_id for r in lk.read_quarantine(spark, lake.quarantine).collect()] == ["8"]
+
+
+def test_a_report_that_becomes_empty_loses_its_rows(spark):
+    lake = Lake(run_dir(spark, "test_empty_report"))
+
+    def load(archived, batch):
+        row = ("t", "deals", "1", "s", batch, 0, '{"dealname":"A"}', "{}", [], archived, datetime(2026, 1, int(batch)), datetime(2026, 1, int(batch)))
+        rows = spark.createDataFrame([row], schemas.ENVELOPE)
+        current_table.merge_load(spark, rows, lake.current)
+        streaming.refresh_report(spark, lake, rows)
+        return streaming.read_report(spark, lake).count()
+
+    assert (load(False, "1"), load(True, "2")) == (1, 0)
+
+
 def test_scan_lake_prunes_partitions(spark, small_dir):
     frames = jobs._frames(spark, small_dir)
     lake = Lake(run_dir(spark, "test_prune"))

@@ -13,7 +13,7 @@ import pytest
 
 from crmlake.sources import provider as pv
 
-NOW = datetime(2026, 1, 7, 10, 0, 0, tzinfo=timezone.utc)
+NOW = datetime(2026, 3, 1, 8, 30, 0, tzinfo=timezone.utc)
 
 
 class Scripted:
@@ -37,22 +37,21 @@ def ok(body):
     return (200, {}, json.dumps(body))
 
 
-def test_request_params_per_resource():
-    assert pv.request_params("contacts", None, {}) == {
+def test_queries_per_resource():
+    assert pv.page_query("contacts", {}) == {
         "limit": 100, "properties": "firstname,lastname,email,phone,company,lastmodifieddate"}
-    assert pv.request_params("engagements", "40", {"limit": "0"}) == {"limit": 1, "offset": "40"}
-    assert pv.request_params("pipelines", "c", {"limit": 50}) == {"after": "c"}
-    deals = pv.request_params("deals", "x", {"limit": 500, "properties": "dealname,amount", "archived": "TRUE"})
-    assert deals == {"limit": 100, "associations": "companies", "archived": "true",
-                     "properties": "dealname,amount", "after": "x"}
+    assert pv.page_query("engagements", {"limit": "-7"}) == {"limit": 1}
+    assert pv.page_query("pipelines", {"limit": 50}) == {}
+    assert pv.page_query("deals", {"limit": 101, "properties": "closedate", "archived": "False"}) == {
+        "limit": 100, "associations": "companies", "archived": "false", "properties": "closedate"}
 
 
-def test_next_cursor_rules():
-    assert pv.next_cursor("contacts", {"paging": {"next": {"after": 17}}}) == "17"
-    assert pv.next_cursor("contacts", {"results": []}) is None
-    assert pv.next_cursor("engagements", {"hasMore": True, "offset": 100}) == "100"
-    assert pv.next_cursor("engagements", {"hasMore": False, "offset": 100}) is None
-    assert pv.next_cursor("pipelines", {"results": [], "paging": {"next": {"after": "p2"}}}) == "p2"
+def test_next_cursors():
+    cursor, offset = pv.PAGING["cursor"], pv.PAGING["offset"]
+    assert cursor.following({"paging": {"next": {"after": 0}}}) == "0"
+    assert [cursor.following(x) for x in ({}, {"paging": None}, {"paging": {"next": {}}})] == [None] * 3
+    assert offset.following({"hasMore": True, "offset": 0}) == "0"
+    assert offset.following({"hasMore": False, "offset": 3}) is None
 
 
 def test_cursor_chain_follows_pages_and_keeps_bodies():
@@ -71,11 +70,19 @@ def test_offset_chain_uses_offset_parameter():
     assert t.calls[1][1]["offset"] == "5"
 
 
-def test_start_cursor_and_page_cap():
-    t = Scripted({"c2": [ok({"results": [], "paging": {"next": {"after": "c3"}}})],
-                  "c3": [ok({"results": [], "paging": {"next": {"after": "c4"}}})]})
-    rows = list(pv.read_chain(t, pv.ChainPartition("t", "s", "owners"), {"after": "c2", "max_pages": "1"}))
-    assert [(r[3], r[4]) for r in rows] == [(0, "c2")]
+def test_a_resumed_chain_repeats_no_page():
+    answers = {None: [ok({"paging": {"next": {"after": "b"}}})], "b": [ok({"paging": {"next": {"after": "c"}}})], "c": [ok({})]}
+    whole = list(pv.read_chain(Scripted(answers), pv.ChainPartition("t", "s", "owners"), {}))
+    assert [r[3] for r in whole] == [0, 1, 2]
+    reader = pv.CrmPagesReader({"chains": json.dumps([["t", "s", {"owners": [whole[0][5], 1]}]]), "resources": "owners,deals"})
+    owners, deals = reader.partitions()
+    assert (deals.cursor, deals.page) == (None, 0)
+    assert list(pv.read_chain(Scripted(answers), owners, {})) == whole[1:]
+
+
+def test_a_wrong_recording_folder_is_an_error(tmp_path):
+    with pytest.raises(pv.ProviderError):
+        pv.RecordedTransport(str(tmp_path / "missing"))
 
 
 def test_repeated_cursor_is_a_cycle():
@@ -87,11 +94,11 @@ def test_repeated_cursor_is_a_cycle():
 
 def test_fetch_retries_then_succeeds_and_waits_as_told():
     waits = []
-    t = Scripted({None: [(429, {"Retry-After": "2", pv.RATE_LIMIT_INTERVAL_HEADER: "500"}, None),
-                         (None, {}, None), (503, {}, None), ok({"results": []})]})
+    t = Scripted({None: [(502, {"retry-after": " 0.25 "}, None),
+                         (None, {}, None), (599, {}, None), ok({"results": []})]})
     data, _, _ = pv.fetch(t, ("t", "s", "contacts"), "/x", {}, sleep=waits.append)
     assert data == {"results": []}
-    assert waits == [2.0, 2.0, 4.0]
+    assert waits == [0.25, 2.0, 4.0]
 
 
 def test_fetch_gives_up_after_four_retries():
@@ -117,12 +124,18 @@ def test_malformed_json_fails():
         pv.fetch(t, ("t", "s", "contacts"), "/x", {}, sleep=lambda s: None)
 
 
-def test_retry_wait_header_rules():
-    r = pv.Response
-    assert pv.retry_wait(r(429, {pv.RATE_LIMIT_INTERVAL_HEADER: "1500"}, None), 0, NOW) == 1.5
-    assert pv.retry_wait(r(429, {"Retry-After": "soon"}, None), 1, NOW) == 2.0
-    assert pv.retry_wait(r(429, {"Retry-After": "-3"}, None), 0, NOW) == 0.0
-    assert pv.retry_wait(r(503, {"Retry-After": "Wed, 07 Jan 2026 10:00:05 GMT"}, None), 0, NOW) == 5.0
+@pytest.mark.parametrize(("headers", "seconds"), [
+    ({"Retry-After": "7e0"}, 7.0),
+    ({"Retry-After": "Sun, 01 Mar 2026 08:31:30 GMT"}, 90.0),
+    ({"Retry-After": "Sunday, 01-Mar-26 08:31:30 GMT"}, 90.0),
+    ({"Retry-After": "Sun Mar  1 08:31:30 2026"}, 90.0),
+    ({"Retry-After": "Sun, 01 Mar 2026 08:00:00 GMT"}, 0.0),
+    ({"Retry-After": "later", pv.RATE_LIMIT_INTERVAL_HEADER: "10"}, 8.0),
+    ({pv.RATE_LIMIT_INTERVAL_HEADER: "10000"}, 10.0),
+    ({pv.RATE_LIMIT_INTERVAL_HEADER: "10 s"}, 8.0),
+])
+def test_delay_stated_by_headers(headers, seconds):
+    assert pv.delay_before_retry(pv.Response(429, headers, None), 3, NOW) == seconds
 
 
 def test_missing_token_fails_before_any_request():

@@ -11,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from crmlake import schemas
-from crmlake.functions import batch_identity, format_timestamp, parse_amount
+from crmlake.functions import batch_identity, format_timestamp, parse_amount, parse_iso_timestamp
 from crmlake.operators import current as cur
 from crmlake.operators import incremental as inc
 from crmlake.operators import reports, runs, validate
-from crmlake.operators.pages import distinct_pages, unnest_pages
+from crmlake.operators.pages import distinct_pages, page_results, unnest_pages
 from crmlake.operators.normalize import parse_records
 from crmlake.operators.records import classify, history_rows, landed_records
 
@@ -246,19 +246,48 @@ def test_watermark_commit_is_capped_and_never_lowered(spark):
 
 
 def test_retry_waits_follow_headers(spark):
-    rows = [
-        (1, "t", "s", "deals", 0, 0, T0, 429, "2", "500", None),
-        (2, "t", "s", "deals", 0, 0, T0, 429, None, "1500", None),
-        (3, "t", "s", "deals", 0, 0, T0, 503, "soon", None, None),
-        (4, "t", "s", "deals", 0, 2, T0, None, None, None, "reset"),
-        (5, "t", "s", "deals", 0, 4, T0, 500, None, None, None),
-        (6, "t", "s", "deals", 0, 0, T0, 401, None, None, None),
-        (7, "t", "s", "deals", 0, 1, datetime(2026, 1, 7, 10, 0, 0), 429, "Wed, 07 Jan 2026 10:00:05 GMT", None, None),
-        (8, "t", "s", "deals", 0, 0, T0, 429, "-3", None, None),
-        (9, "t", "s", "deals", 0, 0, T0, 200, None, None, "malformed JSON"),
+    cases = [  # attempt, status, retry_after, interval_ms, error; outcome, wait
+        (0, 502, "\t0.25 ", "9", None, "retry", 0.25),
+        (3, 429, None, " 10000 ", None, "retry", 10.0),
+        (1, 500, "later", "9", None, "retry", 2.0),
+        (3, None, "5", None, "timeout", "retry", 8.0),
+        (0, 429, "Sunday, 01-Mar-26 08:31:30 GMT", None, None, "retry", 90.0),
+        (0, 429, "Sun Mar  1 08:31:30 2026", None, None, "retry", 90.0),
+        (0, 429, "Sun, 01 Mar 2026 08:31:30 GMT", None, None, "retry", 90.0),
+        (0, 599, "Sun, 01 Mar 2026 08:00:00 GMT", None, None, "retry", 0.0),
+        (4, 429, "1", None, None, "exhausted", None),
+        (0, 418, None, None, None, "fatal", None),
+        (0, 200, None, None, None, "ok", None),
+        (0, 200, None, None, "unreadable body", "fatal", None),
     ]
+    asked = datetime(2026, 3, 1, 8, 30, 0)
+    rows = [(k, "t", "s", "deals", 0, c[0], asked, *c[1:5]) for k, c in enumerate(cases)]
     got = {r.request_id: (r.outcome, r.wait_seconds)
            for r in runs.retry_schedule(spark.createDataFrame(rows, schemas.FETCH_LOG)).collect()}
-    assert got == {1: ("retry", 2.0), 2: ("retry", 1.5), 3: ("retry", 1.0), 4: ("retry", 4.0),
-                   5: ("exhausted", None), 6: ("fatal", None), 7: ("retry", 5.0), 8: ("retry", 0.0),
-                   9: ("fatal", None)}
+    assert got == {k: c[5:] for k, c in enumerate(cases)}
+
+
+def test_values_that_only_begin_well_are_rejected(spark):
+    bodies = [('{"results":[{"id":"1"}]}', 1), (' {"results":[]} \n', 0), ('{"results":[{"id":"1"}]} more', None),
+              ('{"results":[]},{"results":[]}', None), ('{"results":[{"id":"1"}', None), ("[]", None), ("", None), (None, None)]
+    frame = spark.createDataFrame([(k, b) for k, (b, _) in enumerate(bodies)], "k int, body string")
+    got = {r.k: r.n for r in frame.select("k", F.when(page_results(F.col("body")).isNotNull(), F.size(page_results(F.col("body")))).alias("n")).collect()}
+    assert got == {k: n for k, (_, n) in enumerate(bodies)}
+    amounts = spark.createDataFrame([("100",), ("100\n",), ("1e3",)], "t string").select(parse_amount(F.col("t"))).collect()
+    assert [r[0] for r in amounts] == [100.0, None, 1000.0]
+
+
+def test_times_in_any_session_zone(spark):
+    texts = {
+        "2026-01-15": "2026-01-15T00:00:00.000+00:00",
+        "2026-01-15 10:00:00 Europe/Paris": None, "2026-01-15T10:00:00+02:00": "2026-01-15T08:00:00.000+00:00",
+        "2026-01-15T10:00:00.1239": "2026-01-15T10:00:00.123+00:00", "2026-01-15T10:00:00Z\n": None, "2026-01-15T10:00Z": "2026-01-15T10:00:00.000+00:00",
+    }
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert {r.t: r.u for r in frame.select("t", format_timestamp(parse_iso_timestamp(F.col("t"))).alias("u")).collect()} == texts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
