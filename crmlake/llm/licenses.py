@@ -17,8 +17,8 @@ from crmlake.llm.common import let, lower_ascii, saved
 
 #: Everything but lower-case ASCII letters, digits and characters beyond ASCII separates words.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Sentences end at a line's end or at a mark followed by white space.
-SENTENCE_END = r"\n|(?<=[.!?;])\s+"
+#: Sentences end at a blank line or at a mark followed by white space; a single line feed may be a wrapped line.
+SENTENCE_END = r"\n\s*\n|(?<=[.!?;])\s+"
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",

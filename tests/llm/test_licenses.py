@@ -23,7 +23,7 @@ def plain(text):
         places += hits
         labels |= {label} if hits else set()
     more, best = set(labels), 0.0
-    for sentence in re.split(r"\n|(?<=[.!?;])[ \t\n\x0b\f\r]+", text or ""):
+    for sentence in re.split(r"\n[ \t\n\x0b\f\r]*\n|(?<=[.!?;])[ \t\n\x0b\f\r]+", text or ""):
         for notice, label in NOTICES:
             own = set(notice.split())
             common = len(own & set(split(sentence)))
@@ -51,3 +51,10 @@ def test_documents_are_scanned_as_by_comparing_all(spark):
         got = (r.n_words, r.places, r.base_labels, r.labels, round(r.score, 9))
         assert got == (*(x := plain(text))[:4], round(x[4], 9)), repr(text)[:200]
     assert scan_licenses(docs.limit(0)).collect() == []
+
+
+def test_notices_wrapped_over_lines_are_found(spark):
+    header = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    texts = [header, header.replace(" ", "\n"), header.replace("\n", "\r\n * "), "Redistribution and use in source and binary\n \nforms, with or without modification, are permitted"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {0: ["bsd"], 1: ["bsd"], 2: ["bsd"], 3: []}
