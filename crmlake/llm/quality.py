@@ -2,7 +2,7 @@
 
 Word vectors come from random indexing: every word has a fixed sparse vector
 of random signs, and a word's own vector is the sum of those of its
-neighbours in the training texts.  A document is the average of its words'
+neighbours in all documents, labelled or not.  A document is the average of its words'
 vectors, scored by a network with one hidden layer whose probabilities are
 calibrated by a temperature on texts kept out of the training.
 """
@@ -26,10 +26,12 @@ from crmlake.llm.common import broadcast_small, saved
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Words share this many rows by their checksum; the first row stands for a word that repeats the one before it.
 ROWS, SIZE, SIGNS = 1 << 15, 48, 4
-#: Words seen less often in training have no vector; as many words are added to each text, so short ones stay near the middle.
+#: Words seen less often in all documents have no vector; as many words are added to each text, so short ones stay near the middle.
 RARE, PRIOR = 20, 8
 POOLED_AT_ONCE = 100_000
-#: Tasks that read the training sample; each sends one table of word sums to the driver.
+#: Tables of word sums are added up in blocks of so many rows, each block by one task.
+BLOCK = 256
+#: Tasks that read the training sample.
 TRAINING_TASKS = 8
 SEED = 7
 
@@ -72,7 +74,7 @@ def neighbour_sums(texts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]
     for rows in texts:
         for k in range(0, len(rows), POOLED_AT_ONCE):
             part = rows[k : k + POOLED_AT_ONCE + 1].astype(np.int64)
-            seen += np.bincount(part[:POOLED_AT_ONCE], minlength=ROWS)
+            np.add.at(seen, part[:POOLED_AT_ONCE], 1.0)
             for word, near in ((part[1:], part[:-1]), (part[:-1], part[1:])):
                 at = word[:, None] * SIZE + places[near]
                 np.add.at(sums, at.ravel(), signs[near].ravel())
@@ -152,13 +154,44 @@ class QualityModel:
         return self.network.scores(features) if self.network else np.full(len(features), 0.5)
 
 
+def corpus_sums(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """``neighbour_sums`` over every text of ``docs``.
+
+    Each task makes one table of fixed size.  The tables are cut into blocks
+    and added up block by block in the cluster, so the driver gets a single
+    table however many tasks there were.  All numbers are whole, so the
+    result doesn't depend on the order of the sums.
+    """
+
+    def tables(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, seen = neighbour_sums(text_rows(x) for batch in batches for x in batch["x"])
+        if seen.any():
+            table = np.column_stack([sums, seen])
+            yield pd.DataFrame({"block": range(0, ROWS, BLOCK), "part": [table[k : k + BLOCK].tobytes() for k in range(0, ROWS, BLOCK)]})
+
+    def added(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in zip(batch["block"], batch["part"], strict=True):
+                totals[block] = totals.get(block, 0) + np.frombuffer(part)
+        yield pd.DataFrame({"block": list(totals), "part": [x.tobytes() for x in totals.values()]})
+
+    schema = "block int, part binary"
+    parts = docs.select(F.col(f"`{text}`").alias("x")).mapInPandas(tables, schema).repartition("block").mapInPandas(added, schema)
+    table = np.zeros((ROWS, SIZE + 1))
+    for block, part in parts.toLocalIterator():
+        table[block : block + BLOCK] = np.frombuffer(part).reshape(-1, SIZE + 1)
+    return table[:, :SIZE], table[:, SIZE]
+
+
 def train_quality(
     docs: DataFrame, labels: DataFrame, sample: int = 10_000, key: str = "doc_id", text: str = "text", label: str = "quality",
 ) -> QualityModel:
-    """Learn from at most ``sample`` labelled documents, chosen by a hash of their key.
+    """Learn word vectors from all of ``docs``, and the network from at most ``sample`` labelled ones, chosen by a hash of their key.
 
     ``labels`` has the key and a label of 0 or 1; rows with a null are left
-    out.  The bound keeps the training on one machine; scoring covers all rows.
+    out.  The bound keeps the fitting of the network on one machine; word
+    vectors and scoring cover all rows.
     """
     chosen = saved(
         labels.select(F.col(f"`{key}`").alias("id"), F.col(f"`{label}`").cast("int").alias("y")).where("id is not null and y in (0, 1)")
@@ -167,15 +200,7 @@ def train_quality(
     texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("x"))
     rows = saved(texts.join(broadcast_small(chosen, sample), "id").repartition(TRAINING_TASKS))
 
-    def sums(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = neighbour_sums(text_rows(x) for batch in batches for x in batch["x"])
-        yield pd.DataFrame({"part": [found[0].astype("<f4").tobytes()], "seen": [found[1].astype("<f4").tobytes()]})
-
-    totals = [np.zeros(ROWS * SIZE), np.zeros(ROWS)]
-    for part in rows.select("x").mapInPandas(sums, "part binary, seen binary").toLocalIterator():
-        for total, piece in zip(totals, part, strict=True):
-            total += np.frombuffer(piece, "<f4")
-    vectors = word_vectors(totals[0].reshape(ROWS, SIZE), totals[1])
+    vectors = word_vectors(*corpus_sums(docs, text))
     handed = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

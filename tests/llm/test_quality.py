@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from crmlake.llm import queries
-from crmlake.llm.quality import quality_scores, train_quality
+from crmlake.llm.quality import WORD_ROWS, corpus_sums, neighbour_sums, quality_scores, text_rows, train_quality
 from tests.conftest import data_dir
 
 
@@ -41,3 +42,12 @@ def test_without_labels_every_score_is_a_half(spark):
     model = train_quality(docs, spark.createDataFrame([(1, None), (None, 1), (9, 0)], "doc_id long, quality int"))
     assert [r[0] for r in docs.select(quality_scores(docs, model)).collect()] == [0.5, 0.5]
     assert docs.limit(0).select(quality_scores(docs.limit(0), model)).collect() == []
+
+
+def test_words_of_unlabelled_documents_have_vectors(spark):
+    texts = ["good plain words"] * 30 + ["seltene deutsche Worte"] * 30 + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    model = train_quality(docs, spark.createDataFrame([(k, k % 2) for k in range(30)], "doc_id long, quality int"))
+    assert all(model.vectors[WORD_ROWS[word]].any() for word in "good plain words seltene deutsche Worte".split())
+    for found, wanted in zip(corpus_sums(docs), neighbour_sums(map(text_rows, texts)), strict=True):
+        assert np.array_equal(found, wanted)
