@@ -1,10 +1,16 @@
 """Removing lines that other documents already have, in Spark expressions only.
 
-Exact copies are found by their digests.  Lines that differ in a few
-characters are found by an edit-distance join: a line is cut into one segment
-more than the edits allowed, so a line within that distance has at least one
-segment unchanged, at a place that the two lengths narrow down.  Only lines
-that share such a segment are compared.
+Exact copies are found by their digests, near copies by two edit-distance
+joins, which compare only lines that share a key.
+
+Lines that differ in a few characters: a line is cut into one segment more
+than the edits allowed, so a line within that distance has at least one
+segment unchanged, at a place that the two lengths narrow down.
+
+Lines with changed, dropped or added words: how many may differ grows with the
+line (``word_edits``).  With one such word, the first or the last half of the
+line is unchanged.  With more, some run of ``RUN`` words is, and from every run
+of that length both lines take the same key: the least hash of its shorter runs.
 """
 
 from __future__ import annotations
@@ -12,10 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.llm.common import BLANK_RUN, BLANKS, WORD, broadcast_small, saved
+from crmlake.llm.common import BLANK_RUN, BLANKS, WORD, broadcast_small, let, saved
 
 #: Segments carry their line's digest, so equal lines are joined once.
 DIGEST = ("h0", "h1")
+#: Shorter lines may not differ in a whole word.
+ONE_WORD = 10
+#: Words in a row that stay unchanged in lines that differ in several words, and the size of the runs hashed within them.
+RUN, HASHED = 8, 5
+#: Characters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -44,12 +56,49 @@ def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Colu
     return F.array(*own), F.array_distinct(F.array(*seek))
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 5) -> DataFrame:
+def word_edits(words: Column) -> Column:
+    """How many words may differ when the longer line has ``words``: one from 10, two from 24, then one more for every 8."""
+    return F.when(words < ONE_WORD, 0).otherwise(F.greatest(F.lit(1), F.floor(words / RUN) - 1)).cast("int")
+
+
+def word_hashes(line: Column) -> Column:
+    """A hash of each word of a line, in order."""
+    apart = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, UNSPACED, " $1 ")).otherwise(line)
+    return F.transform(F.split(F.btrim(apart, F.lit(BLANKS)), BLANK_RUN), lambda word: F.xxhash64(word))
+
+
+def word_keys(line: Column) -> Column:
+    """Keys of which two lines within ``word_edits`` share at least one."""
+
+    def keys(h: Column) -> Column:
+        n = F.size(h)
+        halves = [F.floor((n + more) / 2).cast("int") for more in (0, 1)]  # of the line, and of one with a word more
+        ends = F.array(*[F.xxhash64(F.lit(side), F.slice(h, start, half)) for half in halves for side, start in enumerate((F.lit(1), n - half + 1))])
+        hashed = F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, HASHED)]))
+        runs = let(hashed, lambda q: F.transform(F.slice(q, 1, n - RUN + 1), lambda x, i: F.least(x, *[F.get(q, i + k) for k in range(1, RUN - HASHED + 1)])))
+        none = F.array().cast("array<bigint>")
+        few, many = n.between(ONE_WORD - 1, 3 * RUN - 1), n >= 3 * RUN - 2
+        return F.array_distinct(F.concat(F.when(few, ends).otherwise(none), F.when(many, runs).otherwise(none)))
+
+    return let(word_hashes(line), keys)
+
+
+def word_string(line: Column) -> Column:
+    """A line with one character for each word, so that an edit distance counts words; two words share one in a million characters."""
+    codes = F.transform(word_hashes(line), lambda h: F.lpad(F.hex(F.pmod(h, F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+
+def repeated_lines(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 5, near_chars: int = 10,
+) -> DataFrame:
     """(id, lines): for each document the numbers, from 0, of the lines that an earlier line repeats or nearly repeats.
 
     Lines are compared without white space around them, earlier meaning a
-    smaller key or, in one document, a smaller line number.  Lines of fewer
-    than ``min_words`` words are left alone.
+    smaller key or, in one document, a smaller line number.  A line nearly
+    repeats another one within ``edits`` characters or ``word_edits`` words of
+    it, if both have at least ``near_chars`` characters.  Blank lines and
+    those of fewer than ``min_words`` words are left alone.
     """
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("number", "raw"))
     long_enough = f"^{BLANK_RUN[:-1]}*(?:{WORD}{BLANK_RUN}){{{min_words - 1}}}[^\\x20\\x09-\\x0D]"
@@ -58,7 +107,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     )
     digests = [F.xxhash64(F.lit(k), "line").alias(name) for k, name in enumerate(DIGEST)]
     own, seek = segment_keys(F.col("line"), F.col("size"), edits)
-    places = saved(lines.withColumn("size", F.length("line")).select(*digests, "id", "number", own.alias("own"), seek.alias("seek")))
+    keys = [F.when(F.col("size") >= near_chars, x).alias(name) for name, x in (("own", own), ("seek", seek), ("worded", word_keys(F.col("line"))))]
+    places = saved(lines.withColumn("size", F.length("line")).select(*digests, "id", "number", *keys))
     near = _later_of_near(lines.select(*digests, "id", "number", "line"), places, edits)
 
     first = places.groupBy(*DIGEST).agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -68,28 +118,35 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
 
 
 def _later_of_near(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
-    """Digests of the lines within ``edits`` of a different line that occurs earlier.
+    """Digests of the lines that nearly repeat a different line that occurs earlier.
 
     Keys that only one line has are left out first, so texts are fetched for
     few lines, and the join on a key keeps none but the close pairs.
     """
-    keys = places.select(*DIGEST, F.explode("own").alias("key"), F.lit(True).alias("own")).union(
-        places.select(*DIGEST, F.explode("seek").alias("key"), F.lit(False).alias("own"))
-    )
+    kinds = F.explode(F.array(*[
+        F.struct(F.col(name).alias("keys"), F.lit(own).alias("own"), F.lit(worded).alias("worded"))
+        for name, own, worded in (("own", True, False), ("seek", False, False), ("worded", True, True))
+    ]))
+    keys = places.select(*DIGEST, kinds.alias("kind")).select(*DIGEST, F.explode("kind.keys").alias("key"), "kind.own", "kind.worded")
     shared = keys.groupBy("key").agg(F.min("h0").alias("low"), F.max("h0").alias("high"), F.max("own").alias("any")).where("low < high and any")
     linked = saved(keys.join(shared.select("key"), "key").distinct())
     wanted = saved(linked.select(*DIGEST).distinct())
     some = lines.join(broadcast_small(wanted, wanted.count()), list(DIGEST), "left_semi")
-    texts = some.groupBy(*DIGEST).agg(F.min(F.struct("id", "number", "line")).alias("at"))
-    told = saved(linked.join(texts, list(DIGEST)))
-    a = told.where("own").select("key", F.struct(*DIGEST).alias("a"), F.col("at").alias("x"))
-    b = told.select("key", F.struct(*DIGEST).alias("b"), F.col("at").alias("y"))
-    close = a.join(b, (a["key"] == b["key"]) & (F.col("a") != F.col("b")) & (F.levenshtein("x.line", "y.line", edits) >= 0))
-    later = F.when(F.struct("x.id", "x.number") < F.struct("y.id", "y.number"), F.col("b")).otherwise(F.col("a"))
+    texts = saved(some.groupBy(*DIGEST).agg(F.min(F.struct("id", "number", "line")).alias("at")).withColumn("words", word_string(F.col("at.line"))))
+    body = F.when(F.col("worded"), F.col("words")).otherwise(F.col("at.line"))
+    told = saved(linked.join(texts, list(DIGEST)).select("key", "own", "worded", F.struct(*DIGEST).alias("h"), F.struct("at.id", "at.number").alias("at"), body.alias("body")))
+    a = told.where("own").select("key", "worded", F.col("h").alias("a"), F.col("at").alias("x"), F.col("body").alias("left"))
+    b = told.select("key", F.col("h").alias("b"), F.col("at").alias("y"), F.col("body").alias("right"))
+    most = F.when(F.col("worded"), word_edits(F.greatest(F.length("left"), F.length("right")))).otherwise(edits)
+    once = F.when(F.col("worded"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b"))
+    close = a.join(b, (a["key"] == b["key"]) & once & (F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0))
+    later = F.when(F.col("x") < F.col("y"), F.col("b")).otherwise(F.col("a"))
     return saved(close.select(later.alias("h")).select("h.*").distinct())
 
 
-def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 5) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 5, near_chars: int = 10,
+) -> DataFrame:
     """``docs`` with every repeated or nearly repeated line removed from ``text`` but for its first occurrence.
 
     ``n_lines`` counts a text's lines and ``n_removed`` those taken out;
@@ -98,7 +155,7 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits:
     null key are left alone, and rows that share a key lose the same lines.
     """
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in {"n_lines", "n_removed"}])
-    gone = repeated_lines(docs, key, text, edits, min_words).withColumnRenamed("id", "id_").withColumnRenamed("lines", "gone_")
+    gone = repeated_lines(docs, key, text, edits, min_words, near_chars).withColumnRenamed("id", "id_").withColumnRenamed("lines", "gone_")
     joined = kept.join(gone, F.col(f"`{key}`") == F.col("id_"), "left")
     lines, body = F.split(F.col(f"`{text}`"), "\n"), F.col(f"`{text}`")
     rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone_", i)), "\n")

@@ -19,8 +19,18 @@ def distance(a, b):
     return row[-1]
 
 
+def near(a, b, edits):
+    """Whether two lines differ in at most ``edits`` characters, or in few words for their length."""
+    if abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
+        return True
+    x, y = (re.findall(r"[\u4e00-\u9fff]|[^\x20\x09-\x0D\u4e00-\u9fff]+", line) for line in (a, b))
+    longer = max(len(x), len(y))
+    most = 0 if longer < 10 else max(1, longer // 8 - 1)
+    return abs(len(x) - len(y)) <= most and distance(x, y) <= most
+
+
 def plain(rows, edits, min_words):
-    """Text without each line that an earlier line, in the order of keys, repeats within ``edits``."""
+    """Text without each line that an earlier line, in the order of keys, repeats or nearly repeats."""
     lines = {}
     for key, text in sorted((r for r in rows if r[0] is not None and r[1] is not None)):
         for number, line in enumerate(text.split("\n")):
@@ -30,7 +40,7 @@ def plain(rows, edits, min_words):
     gone = {place for places in lines.values() for place in places[1:]}
     firsts = sorted((places[0], line) for line, places in lines.items())
     for k, (_, line) in enumerate(firsts):
-        if any(abs(len(line) - len(other)) <= edits and distance(line, other) <= edits for _, other in firsts[:k]):
+        if any(near(line, other, edits) for _, other in firsts[:k]):
             gone |= set(lines[line])
     return {
         key: text if key is None or text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (key, n) not in gone)
@@ -53,10 +63,26 @@ def test_lines_are_removed_as_by_comparing_all(spark, edits):
     rows = [(k, "\n".join(line() for _ in range(draw.randrange(6)))) for k in range(90)]
     rows += [(200, None), (201, ""), (202, "\n\n"), (None, rows[0][1]), (203, "one two three four five " * 5000)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, gone_number string")
-    found = {r.doc_id: r for r in dedup_lines(docs, edits=edits, min_words=3).collect()}
+    found = {r.doc_id: r for r in dedup_lines(docs, edits=edits, min_words=3, near_chars=0).collect()}
     assert {k: r.text for k, r in found.items()} == plain(rows, edits, 3)
     assert all(r.n_lines - r.n_removed == (r.text.count("\n") + 1 if r.text else r.n_lines - r.n_removed) for r in found.values() if r.text)
 
 
 def test_no_documents(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_lines_with_changed_words_are_removed_as_by_comparing_all(spark):
+    draw = random.Random(5)
+    base = [[f"w{draw.randrange(300)}" for _ in range(size)] for size in (9, 10, 11, 15, 16, 22, 23, 24, 25, 31, 32, 40, 64, 90)]
+
+    def line():
+        words = list(draw.choice(base))
+        for _ in range(draw.randrange(len(words) // 8 + 2)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.choice([0, 1, 1])] = draw.choice([[], ["new"], [f"w{draw.randrange(300)}"]])
+        return " ".join(words)
+
+    rows = [(k, line()) for k in range(150)]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == plain(rows, 1, 1)
