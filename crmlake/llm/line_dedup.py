@@ -90,7 +90,7 @@ def word_string(line: Column) -> Column:
 
 
 def repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 5, near_chars: int = 10,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 1, near_chars: int = 10,
 ) -> DataFrame:
     """(id, lines): for each document the numbers, from 0, of the lines that an earlier line repeats or nearly repeats.
 
@@ -145,7 +145,7 @@ def _later_of_near(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame
 
 
 def dedup_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 5, near_chars: int = 10,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 1, near_chars: int = 10,
 ) -> DataFrame:
     """``docs`` with every repeated or nearly repeated line removed from ``text`` but for its first occurrence.
 

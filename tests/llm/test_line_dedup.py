@@ -86,3 +86,10 @@ def test_lines_with_changed_words_are_removed_as_by_comparing_all(spark):
     rows = [(k, line()) for k in range(150)]
     found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == plain(rows, 1, 1)
+
+
+def test_short_lines_and_lines_without_blanks(spark):
+    long = "今天天气很好我们一起去公园散步然后回家吃饭"
+    rows = [(1, f"Menu\n\nYes\n{long}"), (2, f"Menu\n\nYet\n{long}"), (3, f"new\n{long.replace('公园', '海边')}"), (4, long.replace("公", "花"))]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\nYet", 3: f"new\n{long.replace('公园', '海边')}", 4: ""}
