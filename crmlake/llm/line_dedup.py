@@ -26,8 +26,10 @@ DIGEST = ("h0", "h1")
 ONE_WORD = 10
 #: Words in a row that stay unchanged in lines that differ in several words, and the size of the runs hashed within them.
 RUN, HASHED = 8, 5
-#: Characters of scripts that put no blanks between words; each counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters; each counts as a word, as no blanks part the words.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\x{20000}-\x{3FFFF}])"
+#: So many shared keys, one number each, are sent to every executor rather than shuffling all keys again.
+SENT_KEYS = 3_000_000
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -129,10 +131,11 @@ def _later_of_near(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame
     ]))
     keys = places.select(*DIGEST, kinds.alias("kind")).select(*DIGEST, F.explode("kind.keys").alias("key"), "kind.own", "kind.worded")
     shared = keys.groupBy("key").agg(F.min("h0").alias("low"), F.max("h0").alias("high"), F.max("own").alias("any")).where("low < high and any")
-    linked = saved(keys.join(shared.select("key"), "key").distinct())
+    shared = saved(shared.select("key"))
+    linked = saved(keys.join(broadcast_small(shared, shared.count(), SENT_KEYS), "key").distinct())
     wanted = saved(linked.select(*DIGEST).distinct())
     some = lines.join(broadcast_small(wanted, wanted.count()), list(DIGEST), "left_semi")
-    texts = saved(some.groupBy(*DIGEST).agg(F.min(F.struct("id", "number", "line")).alias("at")).withColumn("words", word_string(F.col("at.line"))))
+    texts = some.groupBy(*DIGEST).agg(F.min(F.struct("id", "number", "line")).alias("at")).withColumn("words", word_string(F.col("at.line")))
     body = F.when(F.col("worded"), F.col("words")).otherwise(F.col("at.line"))
     told = saved(linked.join(texts, list(DIGEST)).select("key", "own", "worded", F.struct(*DIGEST).alias("h"), F.struct("at.id", "at.number").alias("at"), body.alias("body")))
     a = told.where("own").select("key", "worded", F.col("h").alias("a"), F.col("at").alias("x"), F.col("body").alias("left"))
