@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.llm import licenses, line_dedup, line_rules, mixing, packing, quality, simhash, token_counts, url_rules, vectors, vocab
+from crmlake.llm import language, licenses, line_dedup, line_rules, mixing, packing, quality, simhash, token_counts, url_rules, vectors, vocab
 
 #: Hosts with a path prefix, and what happens to the pages below them.
 URL_RULES = (
@@ -26,9 +26,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _share(key: Column, parts: int) -> Column:
+    """One of ``parts`` equal shares of all documents, chosen by their id."""
+    return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(parts))
+
+
 def _held_out(key: Column) -> Column:
-    """A third of all documents, chosen by their id, whose labels no model learns from."""
-    return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(3)) == 1
+    """A third of all documents, whose labels no quality model learns from."""
+    return _share(key, 3) == 1
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +119,12 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one has."""
     return line_dedup.dedup_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by its text alone, with a quarter of the known languages held out for measuring it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_share(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = language.learn_languages(docs.where(~held_out))
+    found = language.predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
