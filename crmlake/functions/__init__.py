@@ -5,7 +5,7 @@ from crmlake.functions.json_fields import (
     as_text,
     field,
     json_is_number,
-    json_truthy,
+    json_given,
     json_flag,
     json_string,
     object_fields,
@@ -21,7 +21,7 @@ from crmlake.functions.timestamps import (
 
 __all__ = [
     "as_text", "batch_identity", "epoch_millis_to_timestamp", "field", "format_timestamp",
-    "json_is_number", "json_truthy", "json_flag", "json_string", "object_fields", "parse_amount",
+    "json_is_number", "json_given", "json_flag", "json_string", "object_fields", "parse_amount",
     "parse_iso_timestamp", "partition_keys", "tenant_hash",
     "utc_month", "utc_year",
 ]

@@ -24,18 +24,14 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-# JSON texts of values that are false in a boolean test: null, "", false, [], {}.
-_FALSY_JSON = ["null", '""', "false", "[]", "{}"]
+# JSON texts of values that say as little as an absent key: null, "" and 0.
+_EMPTY_JSON = ["null", '""']
 _ZERO_JSON = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
 
 
-def json_truthy(j: Column) -> Column:
-    """Truthiness of a value given as its JSON text (null for an absent key).
-
-    Absent, null, "", 0, false, [] and {} are false; everything else,
-    including the string "0", is true.
-    """
-    return ~(j.isNull() | j.isin(*_FALSY_JSON) | j.rlike(_ZERO_JSON))
+def json_given(j: Column) -> Column:
+    """True when a value, as its JSON text, is present and not null, "" or 0; the string "0" counts."""
+    return ~(j.isNull() | j.isin(*_EMPTY_JSON) | j.rlike(_ZERO_JSON))
 
 
 def json_is_number(j: Column) -> Column:

@@ -11,8 +11,8 @@ Rules:
 * ``properties`` is the property bag as key-sorted JSON, or the whole record
   when the key is absent; ``payload`` is the whole record;
 * the version time is the first of ``updatedAt``,
-  ``properties.hs_lastmodifieddate``, ``properties.lastmodifieddate`` whose
-  value is truthy, else ``engagement.lastUpdated`` when not null.  Numbers
+  ``properties.hs_lastmodifieddate``, ``properties.lastmodifieddate`` that is
+  present and not null, "" or 0, else ``engagement.lastUpdated`` when not null.  Numbers
   and digit strings are epoch milliseconds; other text must be ISO-8601.  A
   chosen value that does not parse rejects the record;
 * ``archived`` is JSON true or the text "true" in any case.
@@ -29,11 +29,11 @@ from crmlake.functions import (
     field,
     json_flag,
     json_is_number,
-    json_truthy,
+    json_given,
     parse_iso_timestamp,
 )
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 TIME_FIELDS = [
     "$.updatedAt",
@@ -100,14 +100,14 @@ def time_candidates(v: Column) -> list[Column]:
 def chosen_time(prefix_json: str = "_tj", prefix_text: str = "_tt") -> tuple[Column, Column]:
     """The chosen time value as (JSON text, scalar text) from staged candidate columns.
 
-    The first truthy candidate of the first three fields wins; the last field
+    The first given value of the first three fields wins; the last field
     is taken whenever it is present and not null (even when 0).
     """
     n = len(TIME_FIELDS)
     chosen_json = chosen_text = None
     for i in range(n):
         j, t = F.col(f"{prefix_json}{i}"), F.col(f"{prefix_text}{i}")
-        ok = json_truthy(j)
+        ok = json_given(j)
         chosen_json = F.when(ok, j) if chosen_json is None else chosen_json.when(ok, j)
         chosen_text = F.when(ok, t) if chosen_text is None else chosen_text.when(ok, t)
     j, t = F.col(f"{prefix_json}{n}"), F.col(f"{prefix_text}{n}")
@@ -134,6 +134,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``src_ts``, ``bad_time`` and ``archived``.  The work is staged in small
     projections so each generated method stays well inside codegen limits.
     """
+    # A record that repeats a key keeps the last value, as with other JSON readers; Spark reads it as null unless told so.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     lineage = [c for c in records.columns if c != "record"]
     parsed = records.select(*lineage, record_variant(F.col("record")).alias("v"))
     v = F.col("v")

@@ -20,6 +20,8 @@ REPORT_COLUMNS = [
     "pipeline_name", "company_id", "company_name", "company_domain",
 ]
 
+REPORT_SCHEMA = ", ".join(f"{name} {'double' if name == 'amount' else 'string'}" for name in REPORT_COLUMNS)
+
 # Properties requested from the provider for each resource, in request order.
 REQUESTED_PROPERTIES = {
     "contacts": ["firstname", "lastname", "email", "phone", "company", "lastmodifieddate"],

@@ -1,7 +1,7 @@
 """Batch ingest: landed pages to a replay-safe history, with ledgers.
 
-One pass over the landed page bodies is classified and kept (memory, then
-disk) while four outputs are written from it:
+One pass over the landed page bodies is parsed into a staging table on shared
+storage, and four outputs are written from it:
 
 1. history rows, partitioned by resource, extraction year and month,
    tenant hash and load (the scan), each load replaced wholly on rewrite;
@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from crmlake.operators.validate import rejected
 from crmlake.schemas import ENVELOPE_COLUMNS
 from crmlake.sources import lake as lk
 from crmlake.sources.lake import Lake
+from crmlake.sources.staging import staged
 
 PAGE_COLUMNS = ("extracted_at", "body", "next_cursor")
 
@@ -100,7 +100,8 @@ def watermark_commits(classified: DataFrame, scan_log: DataFrame) -> DataFrame:
     )
 
 
-def _write_all(classified: DataFrame, scan_log: DataFrame, lake: Lake) -> None:
+def write_outputs(classified: DataFrame, scan_log: DataFrame, lake: Lake) -> None:
+    """Writes history, quarantine, page log and watermark commits, in this order."""
     loads = classified.select("load_id")
     history = to_history(classified).withColumn("load_id", F.col("scan_id"))
     lk.write_history(history, lake.history, loads)
@@ -110,17 +111,9 @@ def _write_all(classified: DataFrame, scan_log: DataFrame, lake: Lake) -> None:
 
 
 def ingest(land: LandingFrames, lake: Lake) -> None:
-    """Batch-ingest all landed pages against the stored watermarks.
-
-    The parsed records are kept (memory, then disk) while the four outputs
-    are written, so page bodies are read and parsed once.  Lost cached
-    blocks are recomputed from the landed pages.
-    """
-    records = landed(land).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_all(classified_pages(land, records), land.scan_log, lake)
-    finally:
-        records.unpersist()
+    """Batch-ingest all landed pages against the stored watermarks."""
+    with staged(landed(land), lake.root) as records:
+        write_outputs(classified_pages(land, records), land.scan_log, lake)
 
 
 def scan_bounds(land: LandingFrames, records: DataFrame | None = None) -> DataFrame:
@@ -166,19 +159,14 @@ def incremental_sync(land: LandingFrames, lake: Lake) -> None:
     Bounds are written first (frozen per scan), then history, quarantine,
     page log and watermark commits exactly as :func:`ingest` does.
     """
-    bounds_path = f"{lake.root}/scan_bounds"
-    records = landed(land).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with staged(landed(land), lake.root) as records:
         (
             scan_bounds(land, records).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tenant_id").parquet(bounds_path)
+            .partitionBy("tenant_id").parquet(lake.scan_bounds)
         )
-        spark = land.raw_pages.sparkSession
-        frozen = spark.read.schema(BOUNDS_SCHEMA).parquet(bounds_path)
+        frozen = land.raw_pages.sparkSession.read.schema(BOUNDS_SCHEMA).parquet(lake.scan_bounds)
         classified = classified_pages(land, records, bounds=frozen, bound_keys=["tenant_id", "scan_id", "resource"])
-        _write_all(classified, land.scan_log, lake)
-    finally:
-        records.unpersist()
+        write_outputs(classified, land.scan_log, lake)
 
 
 def final_watermarks(spark: SparkSession, land: LandingFrames, lake: Lake) -> DataFrame:

@@ -7,6 +7,8 @@ Layout under one root folder::
     quarantine/load_id=<load>/...      rejected records and unreadable pages
     watermark_log/scan_id=<scan>/...   watermarks appended by completed scans
     raw_pages/tenant_id=<t>/...                  durable landing copy of fetched pages
+    history_packs/resource=<r>/year=<yyyy>/month=<MM>/tenant=<sha256>/pack=<id>/...
+    history_places/...                 which loads of a partition are read from which pack
 
 Every write is a partition overwrite keyed by the load: writing a load again
 replaces all of its earlier rows, also where it has none any more, and leaves
@@ -17,21 +19,27 @@ Year and month come from the page's extraction time, which is stored with
 the landed page and never re-stamped, so a replay in a later month still
 overwrites the same partition.
 
+Small files of many loads can be packed together (:func:`repack`).  The rows
+of a packed load are read from its pack until the load is written again.
+
 History files are sorted by tenant, resource and id within each written
 partition so Parquet statistics can skip row groups on those keys.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake import schemas
 from crmlake.functions import partition_keys, tenant_hash
+from crmlake.operators.joins import broadcast_if_small
 from crmlake.schemas import ENVELOPE_COLUMNS, PARTITION_COLUMNS
+from crmlake.sources.places import Places, read_if_written
 
 
 @dataclass(frozen=True)
@@ -64,18 +72,26 @@ class Lake:
     def current(self) -> str:
         return f"{self.root}/current"
 
+    @property
+    def scan_bounds(self) -> str:
+        return f"{self.root}/scan_bounds"
+
+    @property
+    def run_reports(self) -> str:
+        return f"{self.root}/run_reports"
+
 
 def _files_of(spark: SparkSession, path: str, touched: DataFrame) -> set[str]:
     """Files under ``path`` with rows in the partitions that ``touched`` names; none before the first write."""
     names = touched.columns
-    try:
-        table = spark.read.schema(", ".join(f"{name} string" for name in names)).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return set()
-        raise
+    table = read_if_written(spark, ", ".join(f"{name} string" for name in names), path)
+    if table is None:
+        return set()
     stored = table.select(*names, F.col("_metadata.file_path").alias("file"))
-    return {r.file for r in stored.join(touched.distinct(), names, "left_semi").select("file").distinct().toLocalIterator()}
+    # Spark prunes partitions by the other side of a join only where that side is filtered.
+    wanted = touched.distinct().where(F.col(names[0]) >= "")
+    files = stored.join(wanted, names, "left_semi").select("file").distinct()
+    return {unquote(r.file) for r in files.toLocalIterator()}  # Spark reports paths URL-encoded
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: list[str], touched: DataFrame) -> None:
@@ -118,7 +134,82 @@ def write_history(rows: DataFrame, path: str, loads: DataFrame | None = None) ->
     )
     balanced = out.hint("rebalance", *PARTITION_COLUMNS)
     clustered = balanced.sortWithinPartitions(*PARTITION_COLUMNS, "tenant_id", "id")
-    replace_partitions(clustered, path, PARTITION_COLUMNS, rows.select("load_id") if loads is None else loads)
+    loads = rows.select("load_id") if loads is None else loads
+    replace_partitions(clustered, path, PARTITION_COLUMNS, loads)
+    _unpack(rows.sparkSession, path, loads)
+
+
+# -- packed history -----------------------------------------------------------
+
+# A partition that several loads share, and what it holds of one load.
+HISTORY_PARTITION = ["resource", "year", "month", "tenant"]
+LOAD_KEY = [*HISTORY_PARTITION, "load_id"]
+OWN_FOLDER = "own"
+
+
+def _places(path: str) -> Places:
+    return Places(f"{path}_places", tuple(LOAD_KEY))
+
+
+def stored_history(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
+    """History rows with their partition columns and load, each from the place where its load is read.
+
+    ``extra`` may name columns of the files' metadata.  Before anything is
+    packed this is a plain read; afterwards packed loads are left out of the
+    loads' own folders and read from their packs, by a join with the ledger
+    on partition columns.
+    """
+    loads = spark.read.schema(schemas.HISTORY).parquet(path).select("*", *extra)
+    places = _places(path).current(spark)
+    if places is None:
+        return loads
+    packed = broadcast_if_small(places.where(F.col("place") != OWN_FOLDER).withColumnRenamed("place", "pack"))
+    packs = spark.read.schema(f"{_ddl(schemas.HISTORY)}, pack string").parquet(f"{path}_packs").select("*", *extra)
+    return loads.join(packed, LOAD_KEY, "left_anti").unionByName(packs.join(packed, [*LOAD_KEY, "pack"], "left_semi").drop("pack"))
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _unpack(spark: SparkSession, path: str, loads: DataFrame) -> None:
+    """Reads ``loads``, which were written again, from their own folders."""
+    places = _places(path)
+    current = places.current(spark)
+    if current is not None:
+        back = current.where(F.col("place") != OWN_FOLDER).join(loads.select("load_id").distinct(), "load_id", "left_semi")
+        places.switch(back.withColumn("place", F.lit(OWN_FOLDER)))
+
+
+def history_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per partition of the history: rows, distinct scans, data files and their size in bytes."""
+    rows = stored_history(spark, path, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+    found = rows.groupBy(*HISTORY_PARTITION).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("scan_id").alias("scans"), F.collect_set(F.struct("file", "size")).alias("found"),
+    )
+    total = F.aggregate("found", F.lit(0).cast("long"), lambda size, file: size + file["size"])
+    return found.select(*HISTORY_PARTITION, "rows", "scans", F.size("found").cast("long").alias("files"), total.alias("bytes"))
+
+
+def repack(spark: SparkSession, path: str, partitions: DataFrame, without: DataFrame | None = None) -> None:
+    """Rewrites whole partitions of the history, each into the number of ``files`` that ``partitions`` gives.
+
+    All loads of a partition go into one pack.  Rows whose (batch_id,
+    record_pos) is in ``without`` are left out; no other row changes.
+    A stop before the end changes nothing for readers, and a load that is
+    written again later replaces its packed rows.
+    """
+    targets = broadcast_if_small(partitions.select(*HISTORY_PARTITION, "files"))
+    rows = stored_history(spark, path).join(targets, HISTORY_PARTITION)
+    pack = uuid.uuid4().hex
+    moved = rows.select(*LOAD_KEY).distinct().withColumn("place", F.lit(pack))
+    kept = rows if without is None else rows.join(without, ["batch_id", "record_pos"], "left_anti")
+    slot = F.pmod(F.xxhash64("tenant_id", "id"), F.col("files")).alias("slot")
+    dealt = kept.withColumn("slot", slot).repartition(*HISTORY_PARTITION, "slot").sortWithinPartitions(*HISTORY_PARTITION, "tenant_id", "id")
+    columns = [f.name for f in schemas.HISTORY.fields]
+    packed = dealt.select(*columns).withColumn("pack", F.lit(pack))
+    packed.write.mode("append").partitionBy(*HISTORY_PARTITION, "pack").parquet(f"{path}_packs")
+    _places(path).switch(moved)
 
 
 def read_history(
@@ -133,7 +224,7 @@ def read_history(
     applied to the hashed ``tenant`` folder as well as the column.  A
     missing history folder is an error; an empty selection gives no rows.
     """
-    df = spark.read.schema(schemas.HISTORY).parquet(path)
+    df = stored_history(spark, path)
     if resource is not None:
         df = df.where(F.col("resource") == F.lit(resource))
     if tenant_id is not None:
@@ -145,7 +236,7 @@ def read_history(
 
 def read_history_partitions(spark: SparkSession, path: str) -> DataFrame:
     """History with its partition columns, for per-partition reports."""
-    return spark.read.schema(schemas.HISTORY).parquet(path)
+    return stored_history(spark, path)
 
 
 def write_page_log(pages: DataFrame, path: str, loads: DataFrame | None = None) -> None:

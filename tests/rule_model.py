@@ -52,8 +52,8 @@ def text(v) -> str | None:
     return json.dumps(v, sort_keys=True, separators=(",", ":"))
 
 
-def truthy(v) -> bool:
-    return bool(v)
+def given(v) -> bool:
+    return v is not None and v != "" and not (v == 0 and not isinstance(v, bool))
 
 
 def parse_time(v) -> tuple[bool, datetime | None]:
@@ -85,7 +85,7 @@ def chosen_time(rec: dict):
     props = rec.get("properties") if isinstance(rec.get("properties"), dict) else {}
     eng = rec.get("engagement") if isinstance(rec.get("engagement"), dict) else {}
     for v in (rec.get("updatedAt"), props.get("hs_lastmodifieddate"), props.get("lastmodifieddate")):
-        if truthy(v):
+        if given(v):
             return v
     return eng.get("lastUpdated")
 

@@ -88,10 +88,24 @@ def test_time_field_priority_and_fall_through(spark):
     assert ts[6] is None and not bad[6]
     assert ts[7] is None and bad[7]
     assert bad[8]
-    # the string "0" is truthy, so it is chosen and read as epoch 0
+    # the string "0" is a value, so it is chosen and read as epoch 0
     assert ts[9] == datetime(1970, 1, 1)
 
 
+def test_only_null_blank_and_zero_times_are_skipped(spark):
+    later = {"hs_lastmodifieddate": "2026-01-02T00:00:00Z"}
+    recs = [{"id": "1", "updatedAt": x, "properties": later} for x in (None, "", 0, False, [], {}, "1700000000000\n", "1700000000000")]
+    rows = parsed(spark, [page("t", "s", "contacts", 0, recs)])
+    assert by_pos(rows, "bad_time") == {0: False, 1: False, 2: False, 3: True, 4: True, 5: True, 6: True, 7: False}
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = '{"results": [{"id": "1", "id": "2", "properties": {"a": "x", "a": "y"}}]}'
+    row = parsed(spark, [page("t", "s", "contacts", 0, None, body=body)]).first()
+    assert (row.id, row.properties, row.payload) == ("2", '{"a":"y"}', '{"id":"2","properties":{"a":"y"}}')
+
+
 def test_format_timestamp_is_fixed_width_utc(spark):
     df = spark.createDataFrame([(datetime(2026, 1, 1, 0, 0, 0, 123000),), (datetime(2026, 1, 1),)], "ts timestamp")
     got = [r[0] for r in df.select(format_timestamp(F.col("ts"))).collect()]
