@@ -14,14 +14,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.operators import audit, reports, runs, validate
+from crmlake.operators import audit, listings, people, reports, runs, validate, versions
 from crmlake.operators import current as cur
 from crmlake.operators import incremental as inc
 from crmlake.operators import pages as pg
 from crmlake.operators.normalize import parse_records
 from crmlake.operators.pages import distinct_pages
 from crmlake.operators.records import classify, history_rows, landed_records
-from crmlake.plans import current_table, views
+from crmlake.plans import current_table, monthly, upkeep, views
 from crmlake.plans import ingest as ingest_plan
 from crmlake.plans.ingest import LandingFrames
 from crmlake.schemas import ENVELOPE_COLUMNS
@@ -145,10 +145,10 @@ def format_timestamp(spark: SparkSession, root: str) -> DataFrame:
 RECORD_KEY_COLUMNS = ["tenant_id", "scan_id", "resource", "page", "record_pos"]
 
 
-def _parsed(spark: SparkSession, root: str, resources: Iterable[str] | None = None) -> DataFrame:
+def _parsed(spark: SparkSession, root: str, *fields: str, resources: Iterable[str] | None = None) -> DataFrame:
     land = Landing(spark, root)
     pages = distinct_pages(land.raw_pages, resources)
-    return parse_records(pg.unnest_pages(pages))
+    return parse_records(pg.unnest_pages(pages), fields)
 
 
 def unnest_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -159,17 +159,17 @@ def unnest_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def record_identity(spark: SparkSession, root: str) -> DataFrame:
     """Each record's id as text (null when it must be rejected)."""
-    return _parsed(spark, root).select(*RECORD_KEY_COLUMNS, "id")
+    return _parsed(spark, root, "id").select(*RECORD_KEY_COLUMNS, "id")
 
 
 def record_json(spark: SparkSession, root: str) -> DataFrame:
     """Each record's property bag and whole record as key-sorted JSON."""
-    return _parsed(spark, root).select(*RECORD_KEY_COLUMNS, "properties", "payload")
+    return _parsed(spark, root, "properties", "payload").select(*RECORD_KEY_COLUMNS, "properties", "payload")
 
 
 def association_ids(spark: SparkSession, root: str) -> DataFrame:
     """Company ids listed inline in each deal record (null when a link has no id)."""
-    rows = _parsed(spark, root, ["deals"])
+    rows = _parsed(spark, root, "inline_ids", resources=["deals"])
     ids = F.when(~F.exists(F.coalesce("inline_ids", F.array().cast("array<string>")), lambda x: x.isNull()),
                  F.coalesce("inline_ids", F.array().cast("array<string>")))
     return rows.select(*RECORD_KEY_COLUMNS, ids.alias("company_ids"))
@@ -186,7 +186,7 @@ def source_association_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_updated_at(spark: SparkSession, root: str) -> DataFrame:
     """Each record's source time and version time (extraction time as fallback)."""
-    rows = _parsed(spark, root).where(~F.col("bad_time"))
+    rows = _parsed(spark, root, "src_ts", "bad_time").where(~F.col("bad_time"))
     return rows.select(
         *RECORD_KEY_COLUMNS, "src_ts", F.coalesce("src_ts", "extracted_at").alias("updated_at")
     )
@@ -194,7 +194,7 @@ def resolve_updated_at(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Each record's chosen time value as text and as a UTC instant."""
-    rows = _parsed(spark, root).where(F.col("time_raw").isNotNull())
+    rows = _parsed(spark, root, "time_raw", "src_ts").where(F.col("time_raw").isNotNull())
     return rows.select(*RECORD_KEY_COLUMNS, F.col("time_raw").alias("raw"), F.col("src_ts").alias("ts"))
 
 
@@ -251,14 +251,14 @@ def validate_cursors(spark: SparkSession, root: str) -> DataFrame:
 def join_watermarks(spark: SparkSession, root: str) -> DataFrame:
     """Each record with a parsable time, with its stored watermark."""
     land = Landing(spark, root)
-    rows = inc.join_watermarks(_parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+    rows = inc.join_watermarks(_parsed(spark, root, "src_ts", "bad_time"), inc.stored_watermarks(land.watermark_log))
     return rows.where(~F.col("bad_time")).select(*RECORD_KEY_COLUMNS, "src_ts", "watermark")
 
 
 def filter_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Records kept by the incremental filter against the stored watermark."""
     land = Landing(spark, root)
-    rows = inc.join_watermarks(_parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+    rows = inc.join_watermarks(_parsed(spark, root, "src_ts", "bad_time"), inc.stored_watermarks(land.watermark_log))
     kept = ~F.col("bad_time") & inc.is_kept(F.col("src_ts"), F.col("watermark"))
     return rows.where(kept).select(*RECORD_KEY_COLUMNS)
 
@@ -267,13 +267,13 @@ def high_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Newest source time per scan and resource, seeded with the stored watermark."""
     land = Landing(spark, root)
     chains = land.raw_pages.select("tenant_id", "scan_id", "resource").distinct()
-    return inc.high_watermarks(chains, _parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+    return inc.high_watermarks(chains, _parsed(spark, root, "src_ts"), inc.stored_watermarks(land.watermark_log))
 
 
 def watermark_lag(spark: SparkSession, root: str) -> DataFrame:
     """How far each stored watermark trails the newest landed source time."""
     land = Landing(spark, root)
-    return inc.watermark_lag(_parsed(spark, root), inc.stored_watermarks(land.watermark_log))
+    return inc.watermark_lag(_parsed(spark, root, "src_ts"), inc.stored_watermarks(land.watermark_log))
 
 
 def current_watermarks(spark: SparkSession, root: str) -> DataFrame:
@@ -431,6 +431,80 @@ def late_versions(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_versions(_history(spark, root), runs.scan_status(land.scan_log))
 
 
+def record_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each record from version to version."""
+    return versions.record_changes(_history(spark, root))
+
+
+def funnel_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Deals and their value per pipeline and stage at each month's end."""
+    return versions.funnel_snapshots(_history(spark, root, ["deals"]))
+
+
+def reconcile_deletions(spark: SparkSession, root: str) -> DataFrame:
+    """Current records that the provider no longer lists."""
+    return listings.reconcile_deletions(_current(spark, root), Landing(spark, root).raw_pages)
+
+
+def merge_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """One best record per person among a tenant's contacts."""
+    return people.merge_contacts(_current(spark, root, ["contacts"]))
+
+
+def resume_points(spark: SparkSession, root: str) -> DataFrame:
+    """Where each unfinished page chain continues."""
+    frames = _frames(spark, root)
+    chains = listings.requested_chains(frames.scan_log, runs.scan_status(frames.scan_log))
+    times = parse_records(pg.unnest_pages(distinct_pages(frames.raw_pages)), fields=["src_ts"])
+    return listings.resume_points(chains, frames.raw_pages, ingest_plan.scan_bounds(frames, times, chains))
+
+
+def scan_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long each scan took, and how many pages it fetched per minute."""
+    land = Landing(spark, root)
+    return runs.scan_durations(runs.scan_status(land.scan_log), land.raw_pages, land.fetch_log)
+
+
+# -- upkeep of a lasting lake ---------------------------------------------------------
+
+
+def lake_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests month after month into one lake and returns what each run did."""
+    frames = _frames(spark, root)
+    target = Lake(run_dir(spark, "lake_runs"))
+    monthly.start_lake(frames.watermark_log, target)
+    for row in monthly.run_months(frames.scan_log).select("run_month").distinct().orderBy("run_month").collect():
+        monthly.run_month(spark, frames, target, row.run_month)
+    return monthly.read_reports(spark, target)
+
+
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Joins the small files of a written history and returns each partition's files before and after.
+
+    The scan created last is loaded again in between, so that the result also
+    covers packed rows that were replaced.
+    """
+    frames, target = _ingested(spark, root, "compact_history")
+    files_before = f"{target.root}/files_before"
+    lk.history_files(spark, target.history).write.parquet(files_before)
+    upkeep.compact_history(spark, target)
+    last = runs.scan_status(frames.scan_log).join(frames.raw_pages, "scan_id", "left_semi").agg(F.max_by("scan_id", "created_at")).first()[0]
+    again = LandingFrames(*[x.where(F.col("scan_id") == last) for x in (frames.raw_pages, frames.association_pages, frames.scan_log)], frames.watermark_log)
+    ingest_plan.ingest(again, target)
+    upkeep.compact_history(spark, target)
+    before = spark.read.parquet(files_before).select(*lk.HISTORY_PARTITION, F.col("files").alias("files_before"))
+    after = lk.history_files(spark, target.history).join(before, lk.HISTORY_PARTITION)
+    return after.select(*lk.HISTORY_PARTITION, "rows", "scans", "files_before", F.col("files").alias("files_after"))
+
+
+def expire_history(spark: SparkSession, root: str, keep_days: int = upkeep.KEEP_DAYS) -> DataFrame:
+    """Removes old superseded versions from a written history and returns the rows that remain."""
+    _, target = _ingested(spark, root, "expire_history")
+    upkeep.expire_history(spark, target, keep_days)
+    rows = lk.read_history(spark, target.history)
+    return rows.select("tenant_id", "resource", "id", "scan_id", "batch_id", "record_pos", "updated_at", "extracted_at")
+
+
 # -- streaming, stored current state and views ---------------------------------------
 
 STREAM_FILES_PER_BATCH = 8

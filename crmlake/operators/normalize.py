@@ -20,6 +20,8 @@ Rules:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,12 @@ def record_identity(own_json: Column, own_text: Column, nested_json: Column, nes
     return F.when(chosen_json != "null", chosen_text)
 
 
+def listed_identity(v: Column) -> Column:
+    """The id that a listing names a record by: the first of ``id`` and ``engagement.id`` that is not null."""
+    ids = [field(v, "$.id"), field(v, "$.engagement.id")]
+    return F.coalesce(*[F.when(F.to_json(x) != "null", as_text(x)) for x in ids])
+
+
 def record_properties(v: Column) -> Column:
     """The property bag as key-sorted JSON text; the whole record when absent."""
     return F.to_json(F.coalesce(field(v, "$.properties"), v))
@@ -126,20 +134,28 @@ def parse_time_value(value_json: Column, value_text: Column) -> Column:
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Adds the parsed fields of every record.
+def with_variant(records: DataFrame) -> DataFrame:
+    """``records`` with ``record`` parsed into the variant ``v``.
+
+    A record that repeats a key keeps the last value, as with other JSON
+    readers; Spark gives null for it unless the session says so.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return records.select(*[c for c in records.columns if c != "record"], record_variant(F.col("record")).alias("v"))
+
+
+def parse_records(records: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Adds the parsed fields of every record, or those named in ``fields`` only.
 
     Input: rows of :func:`crmlake.operators.pages.unnest_pages`.  Adds
     ``id``, ``properties``, ``payload``, ``inline_ids``, ``time_raw``,
     ``src_ts``, ``bad_time`` and ``archived``.  The work is staged in small
     projections so each generated method stays well inside codegen limits.
     """
-    # A record that repeats a key keeps the last value, as with other JSON readers; Spark reads it as null unless told so.
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     lineage = [c for c in records.columns if c != "record"]
-    parsed = records.select(*lineage, record_variant(F.col("record")).alias("v"))
+    parsed = with_variant(records)
     v = F.col("v")
-    fields = parsed.select(
+    found = parsed.select(
         *lineage,
         *identity_candidates(v),
         record_properties(v).alias("properties"),
@@ -150,7 +166,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     chosen_json, chosen_text = chosen_time()
     ident = record_identity(F.col("_idj"), F.col("_idt"), F.col("_eidj"), F.col("_eidt"))
-    staged = fields.select(
+    staged = found.select(
         *lineage, ident.alias("id"), "properties", "payload", "inline_ids", "archived",
         chosen_json.alias("_time_json"), chosen_text.alias("time_raw"),
     )
@@ -159,7 +175,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         parse_time_value(F.col("_time_json"), F.col("time_raw")).alias("src_ts"),
         F.col("_time_json").isNotNull().alias("_has_time"),
     ).withColumn("bad_time", F.col("_has_time") & F.col("src_ts").isNull()).drop("_has_time")
-    return fence(timed, keep=lineage)
+    wanted = timed if fields is None else timed.select(*lineage, *fields)
+    return fence(wanted, keep=lineage)
 
 
 def fence(df: DataFrame, keep: list[str]) -> DataFrame:

@@ -114,6 +114,29 @@ def list_scans(summary: DataFrame, status: DataFrame, tenant_id: str, limit: int
     )
 
 
+#: States that a scan doesn't leave any more.
+FINAL = ["completed", "failed", "cancelled"]
+
+
+def scan_durations(status: DataFrame, raw_pages: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Per scan that isn't removed: seconds from its creation to its end, its pages and their rate.
+
+    The rate counts from the scan's first request to its last landed page.
+    """
+    landed = raw_pages.groupBy("scan_id").agg(F.count_distinct("resource", "page").alias("pages"), F.max("extracted_at").alias("last"))
+    asked = fetch_log.groupBy("scan_id").agg(F.min("requested_at").alias("first"))
+
+    def seconds(start: str, end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1e6)
+
+    rows = live_scans(status).where(F.col("status") != "removed").join(landed, "scan_id", "left").join(asked, "scan_id", "left")
+    pages, span = F.coalesce("pages", F.lit(0)), seconds("first", "last")
+    return rows.select(
+        "scan_id", "tenant_id", "status", F.when(F.col("status").isin(FINAL), seconds("created_at", "changed_at")).alias("duration_seconds"),
+        pages.cast("long").alias("pages"), F.when(span > 0, pages / (span / 60)).alias("pages_per_minute"),
+    )
+
+
 def _number(text: Column) -> Column:
     """A header value as a number when it is a plain decimal, blanks around allowed."""
     t = F.btrim(text, F.lit(" \t\r\n"))

@@ -116,20 +116,21 @@ def ingest(land: LandingFrames, lake: Lake) -> None:
         write_outputs(classified_pages(land, records), land.scan_log, lake)
 
 
-def scan_bounds(land: LandingFrames, records: DataFrame | None = None) -> DataFrame:
-    """The frozen bound of every landed (tenant, scan, resource) for a chained sync.
+def scan_bounds(land: LandingFrames, records: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    """The frozen bound of every (tenant, scan, resource) in ``chains``, by default all landed ones.
 
     bound = greatest(stored watermark, max over completed scans of the same
     tenant created strictly earlier that requested the resource of
     least(newest source time, scan creation)).  Computed as a running
     maximum over each (tenant, resource) ordered by scan creation, so it is
-    one window per key, never a pairing of scans.
+    one window per key, never a pairing of scans.  ``records`` are the landed
+    records with their ``src_ts``.
     """
-    records = landed(land) if records is None else records
-    newest = records.groupBy("tenant_id", "scan_id", "resource").agg(F.max("src_ts").alias("newest_seen"))
+    newest = chain_newest(records)
     contrib = scan_contributions(newest, completed_scans(land.scan_log))
     created = scan_status(land.scan_log).select("scan_id", "created_at")
-    probes = newest.select("tenant_id", "scan_id", "resource").join(created, "scan_id", "left")
+    chains = newest if chains is None else chains
+    probes = chains.select("tenant_id", "scan_id", "resource").join(created, "scan_id", "left")
     events = probes.select(
         "tenant_id", "resource", "scan_id", "created_at",
         F.lit(None).cast("timestamp").alias("contribution"), F.lit(True).alias("_probe"),
