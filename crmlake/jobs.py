@@ -26,9 +26,11 @@ from crmlake.plans import ingest as ingest_plan
 from crmlake.plans.ingest import LandingFrames
 from crmlake.schemas import ENVELOPE_COLUMNS
 from crmlake.session import run_dir
+from crmlake.sources import chains
 from crmlake.sources import lake as lk
 from crmlake.sources.lake import Lake
 from crmlake.sources.landing import Landing
+from crmlake.sources.provider import DEFAULT_DEAL_PROPERTIES, RESOURCES, link_continuations
 from crmlake.streaming import ingest as streaming
 from crmlake.streaming import state
 from crmlake.streaming.ingest import MicroBatchLoader
@@ -53,7 +55,10 @@ def _current(spark: SparkSession, root: str, resources: Iterable[str] | None = N
 
 
 def _report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.deal_report(_current(spark, root, REPORT_RESOURCES))
+    """The deal report over current state that is stored first, so its three branches don't parse pages again."""
+    path = f"{run_dir(spark, 'report_state')}/current"
+    _current(spark, root, REPORT_RESOURCES).write.partitionBy("resource").parquet(path)
+    return reports.deal_report(current_table.read_current(spark, path))
 
 
 # -- current state and reports ------------------------------------------------
@@ -76,8 +81,8 @@ def deal_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_tenant(spark: SparkSession, root: str, tenant_id: str = REPORT_TENANT) -> DataFrame:
-    """The deal report of one tenant."""
-    return reports.filter_tenant(_report(spark, root), tenant_id)
+    """The deal report of one tenant; only its pages are read."""
+    return reports.filter_tenant(reports.deal_report(_current(spark, root, REPORT_RESOURCES)), tenant_id)
 
 
 def deal_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -290,6 +295,50 @@ def sink_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     return lk.read_raw_pages(spark, target.raw_pages)
 
 
+def _chains_of(spark: SparkSession, root: str, *paging: str) -> DataFrame:
+    resources = [name for name, (_, _, style) in RESOURCES.items() if style in paging]
+    return chains.resource_pages(Landing(spark, root).raw_pages, resources)
+
+
+def source_cursor_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages reached by following next cursors, for the resources that page by cursor."""
+    return _chains_of(spark, root, "cursor")
+
+
+def source_offset_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of engagements, reached while more of them exist."""
+    return _chains_of(spark, root, "offset")
+
+
+def source_snapshot_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pipeline definitions, mostly one page for each scan."""
+    return _chains_of(spark, root, "snapshot")
+
+
+def source_multi_resource(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of all resources of all tenants, one chain for each scan and resource."""
+    return _chains_of(spark, root, "cursor", "offset", "snapshot")
+
+
+def source_deals_custom(
+    spark: SparkSession, root: str, properties: Iterable[str] = DEFAULT_DEAL_PROPERTIES, archived: bool = False, limit: int = 100, after: str | None = None,
+) -> DataFrame:
+    """Deals with chosen properties, archived or not, in pages of a chosen size."""
+    return chains.custom_deals(Landing(spark, root).raw_pages, list(properties), archived, limit, after)
+
+
+def source_property_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The deal properties of each tenant as one JSON row."""
+    return chains.property_catalog(Landing(spark, root).raw_pages)
+
+
+def fetch_link_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The further company-link pages of every deal whose inline list goes on."""
+    land = Landing(spark, root)
+    deals = land.raw_pages.where(F.col("resource") == "deals").distinct()
+    return chains.continued_links(link_continuations(deals), land.association_pages)
+
+
 # -- scan ledgers ----------------------------------------------------------------
 
 
@@ -303,14 +352,16 @@ def retry_schedule(spark: SparkSession, root: str) -> DataFrame:
     return runs.retry_schedule(Landing(spark, root).fetch_log)
 
 
-def _progress(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _progress(spark: SparkSession, root: str, tenant_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Latest state of all scans, or of one tenant's, and the progress of their resources."""
     land = Landing(spark, root)
-    status = runs.scan_status(land.scan_log)
-    records = landed_records(land.raw_pages, land.association_pages, keep_pages=True,
-                             page_columns=ingest_plan.PAGE_COLUMNS)
+    log, pages, links = (
+        rows if tenant_id is None else rows.where(F.col("tenant_id") == tenant_id) for rows in (land.scan_log, land.raw_pages, land.association_pages)
+    )
+    status = runs.scan_status(log)
+    records = landed_records(pages, links, keep_pages=True, page_columns=ingest_plan.PAGE_COLUMNS)
     classified = classify(records, land.watermark_log).withColumn("load_id", F.col("scan_id"))
-    pages = ingest_plan.page_progress(classified)
-    progress = runs.resource_progress(status, pages, inc.stored_watermarks(land.watermark_log))
+    progress = runs.resource_progress(status, ingest_plan.page_progress(classified), inc.stored_watermarks(land.watermark_log))
     return status, progress
 
 
@@ -335,7 +386,7 @@ def list_scans(
     spark: SparkSession, root: str, tenant_id: str = REPORT_TENANT, limit: int = LIST_LIMIT, offset: int = LIST_OFFSET
 ) -> DataFrame:
     """One page of a tenant's scans, newest first."""
-    status, progress = _progress(spark, root)
+    status, progress = _progress(spark, root, tenant_id)
     summary = runs.scan_summary(status, progress)
     return runs.list_scans(summary, status, tenant_id, limit, offset)
 

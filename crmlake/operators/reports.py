@@ -223,23 +223,15 @@ def property_values(current: DataFrame) -> DataFrame:
 
     One row per current record of a resource with requested properties and
     per requested name; ``value`` is null when the property is missing or
-    JSON null.  Each record's properties are parsed once.
+    JSON null.  All resources are read in one pass and each record's
+    properties are parsed once.
     """
-    parts = []
-    for resource, names in REQUESTED_PROPERTIES.items():
-        f = object_fields(F.col("properties"), names)
-        entries = F.array(*[
-            F.struct(F.lit(n).alias("property"), f.getField(n).alias("value")) for n in names
-        ])
-        parts.append(
-            current.where(F.col("resource") == resource).select(
-                "tenant_id", "resource", "id", F.inline(entries)
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = F.create_map(*[x for resource, wanted in REQUESTED_PROPERTIES.items() for x in (F.lit(resource), F.array(*map(F.lit, wanted)))])
+    rows = current.where(F.col("resource").isin(list(REQUESTED_PROPERTIES))).select(
+        "tenant_id", "resource", "id", F.from_json("properties", "map<string, string>").alias("values"),
+        F.explode(F.element_at(names, F.col("resource"))).alias("property"),
+    )
+    return rows.select("tenant_id", "resource", "id", "property", F.element_at("values", F.col("property")).alias("value"))
 
 
 def deal_json_strings(current: DataFrame) -> DataFrame:

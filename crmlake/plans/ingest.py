@@ -107,7 +107,7 @@ def write_outputs(classified: DataFrame, scan_log: DataFrame, lake: Lake) -> Non
     lk.write_history(history, lake.history, loads)
     lk.write_quarantine(rejected(classified).withColumn("load_id", F.col("scan_id")), lake.quarantine, loads)
     lk.write_page_log(page_progress(classified), lake.page_log, loads)
-    lk.append_watermarks(watermark_commits(classified, scan_log), lake.watermark_log)
+    lk.append_watermarks(watermark_commits(classified, scan_log), lake.watermark_log, classified.select("scan_id"))
 
 
 def ingest(land: LandingFrames, lake: Lake) -> None:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions.timestamps import utc_month, utc_year
-from crmlake.operators.incremental import WATERMARK_KEY
-from crmlake.operators.runs import scan_status
+from crmlake.operators.incremental import WATERMARK_KEY, stored_watermarks
+from crmlake.operators.runs import resource_progress, scan_status
 from crmlake.plans.ingest import BOUNDS_SCHEMA, LandingFrames, classified_pages, landed, scan_bounds, watermark_commits, write_outputs
 from crmlake.sources import lake as lk
 from crmlake.sources.lake import Lake
@@ -87,3 +87,12 @@ def read_reports(spark: SparkSession, lake: Lake) -> DataFrame:
     """The reports of all runs so far."""
     columns = [field.split()[0] for field in REPORT_SCHEMA.split(", ")]
     return spark.read.schema(REPORT_SCHEMA).parquet(lake.run_reports).select(*columns)
+
+
+def progress(spark: SparkSession, lake: Lake, scan_log: DataFrame) -> DataFrame:
+    """Progress of every scan's resources from the lake's page log, without reading a landed page.
+
+    Scan summaries, statistics and listings follow from it as they do from
+    freshly landed pages.
+    """
+    return resource_progress(scan_status(scan_log), lk.read_page_log(spark, lake.page_log), stored_watermarks(lk.read_watermark_log(spark, lake.watermark_log)))

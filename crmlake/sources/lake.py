@@ -265,14 +265,15 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.QUARANTINE).parquet(path)
 
 
-def append_watermarks(rows: DataFrame, path: str) -> None:
+def append_watermarks(rows: DataFrame, path: str, scans: DataFrame | None = None) -> None:
     """Appends committed watermarks, one folder per committing scan.
 
-    Re-committing a scan rewrites only its own folder, so the log stays
-    free of growing duplicates; readers take the maximum per key anyway.
+    Earlier commits of the scans in ``scans``, by default those of ``rows``,
+    are replaced, so the log stays free of growing duplicates; readers take
+    the maximum per key anyway.
     """
     cols = [f.name for f in schemas.WATERMARK_LOG.fields]
-    replace_partitions(rows.select(*cols), path, ["scan_id"], rows.select("scan_id"))
+    replace_partitions(rows.select(*cols), path, ["scan_id"], rows.select("scan_id") if scans is None else scans)
 
 
 def read_watermark_log(spark: SparkSession, path: str) -> DataFrame:

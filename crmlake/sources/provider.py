@@ -151,7 +151,7 @@ class HttpTransport:
 
     def __init__(self, base_url: str, token: str, timeout: float = TIMEOUT):
         if not token:
-            raise ProviderError("missing provider access token")
+            raise ProviderError("the variable named by token_env holds no token")
         self.base_url = base_url.rstrip("/")
         self.token = token
         self.timeout = timeout
@@ -246,12 +246,12 @@ def fetch(transport, chain, path: str, params: dict, sleep=time.sleep) -> tuple[
             try:
                 return json.loads(response.body), response.extracted_at, response.body
             except ValueError as err:
-                raise ProviderError("provider returned malformed JSON") from err
+                raise ProviderError(f"{path} answered with text that is not JSON") from err
         wait = delay_before_retry(response, attempt, datetime.now(timezone.utc))
         if wait is None:
-            raise ProviderError(f"provider request failed with status {response.status}")
+            raise ProviderError(f"{path} answered {response.status}, which asking again cannot mend")
         if attempt >= RETRIES:
-            raise ProviderError(f"provider request exhausted retries (status {response.status})")
+            raise ProviderError(f"gave up on {path} after {RETRIES + 1} attempts, the last with status {response.status}")
         sleep(wait)
     return None
 
@@ -304,7 +304,7 @@ def follow(transport, chain, path: str, query: dict, paging: Paging, cursor: str
         content, stamp, text = answer
         following = paging.following(content)
         if following in visited and following is not None and on_cycle == "fail":
-            raise ProviderError(f"repeated pagination cursor in {path} of {chain}")
+            raise ProviderError(f"page {page} of {chain} points back to {following!r}, so {path} would be read in circles")
         yield page, cursor, following, stamp, text
         if following is None:
             return

@@ -163,10 +163,20 @@ def test_current_plan_limits_window_groups(spark, small_dir):
 
 
 def test_report_reads_only_needed_resources(spark, small_dir):
-    plan = jobs.deal_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.filter_tenant(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(resource" in plan or "PushedFilters: [IsNotNull(resource), In(resource" in plan
 
 
+def test_report_parses_pages_once(spark, small_dir):
+    plan = jobs.deal_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "raw_pages" not in plan and "from_json(body" not in plan
+
+
+def test_only_requested_fields_are_computed(spark, small_dir):
+    plan = jobs.record_identity(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "engagement.id" in plan and "lastmodifieddate" not in plan and "associations" not in plan
+
+
 def test_stream_over_redelivered_pages_adds_nothing(spark, odd_dir):
     batch = keyed(jobs.ingest_scans(spark, odd_dir))
     streamed = keyed(jobs.stream_ingest(spark, odd_dir))

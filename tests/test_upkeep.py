@@ -157,3 +157,12 @@ def test_watermarks_after_each_month(spark, monthly_lake):
     assert {k: v for k, (_, v) in last.items()} == {k: final.get(k) for k in last}
     for r in rows:
         assert r.watermark is None or r.watermark <= last[r.tenant_id, r.resource][1]
+
+
+def test_progress_comes_from_the_page_log(spark, monthly_lake):
+    frames, lake, _ = monthly_lake
+    found = monthly.progress(spark, lake, frames.scan_log)
+    kept = lk.read_history(spark, lake.history).groupBy("scan_id", "resource").count().withColumnRenamed("count", "records")
+    assert bag(found.where("records > 0").select("scan_id", "resource", "records").join(kept.select("scan_id"), "scan_id", "left_semi")) == bag(
+        kept.join(found.select("scan_id", "resource"), ["scan_id", "resource"], "left_semi"))
+    assert found.where("pages > 0 and done").count() > 0
