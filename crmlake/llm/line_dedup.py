@@ -1,7 +1,8 @@
 """Removing lines that other documents already have, in Spark expressions only.
 
-Exact copies are found by their digests, near copies by two edit-distance
-joins, which compare only lines that share a key.
+Exact copies are found by their digests, near copies by an edit-distance join,
+which compares only lines that share a key.  A line's numbers are part of every
+key, so lines that differ in a number are never near copies.
 
 Lines that differ in a few characters: a line is cut into one segment more
 than the edits allowed, so a line within that distance has at least one
@@ -11,6 +12,11 @@ Lines with changed, dropped or added words: how many may differ grows with the
 line (``word_edits``).  With one such word, the first or the last half of the
 line is unchanged.  With more, some run of ``RUN`` words is, and from every run
 of that length both lines take the same key: the least hash of its shorter runs.
+
+Lines often share many keys with the same other lines.  Such keys count as one,
+so each line is sent to the join once for each set of lines it may be near to.
+The join asks only whether some near line exists and never lists pairs, so a
+large group of near copies costs no more rows than it has lines.
 """
 
 from __future__ import annotations
@@ -20,12 +26,14 @@ from pyspark.sql import functions as F
 
 from crmlake.llm.common import BLANK_RUN, BLANKS, WORD, broadcast_small, let, saved
 
-#: Segments carry their line's digest, so equal lines are joined once.
+#: Two hashes stand for a line's text, so equal lines are joined once.
 DIGEST = ("h0", "h1")
+#: Where a line stands: the document's id and a hash of its text, as rows may share an id, and the line's number.
+PLACE = ("id", "body", "number")
 #: Shorter lines may not differ in a whole word.
 ONE_WORD = 10
 #: Words in a row that stay unchanged in lines that differ in several words, and the size of the runs hashed within them.
-RUN, HASHED = 8, 5
+RUN, HASHED = 8, 3
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters; each counts as a word, as no blanks part the words.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\x{20000}-\x{3FFFF}])"
 #: So many shared keys, one number each, are sent to every executor rather than shuffling all keys again.
@@ -39,7 +47,7 @@ def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
     return (number * size + extra + 1).cast("int"), (size + (F.lit(number) >= parts - longer).cast("int")).cast("int")
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Column]:
+def segment_keys(line: Column, length: Column, edits: int, numbers: Column) -> tuple[Column, Column]:
     """Keys of a line's own segments, and of the other substrings of it that could be a segment of another line.
 
     A line looks for lines of its own length and of up to ``edits``
@@ -53,7 +61,7 @@ def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Colu
             start, size = _segment(length - shorter, number, parts)
             low, high = max(-number, shorter - (edits - number)), min(number, shorter + (edits - number))
             for move in range(low, high + 1):
-                key = F.xxhash64(length - shorter, F.lit(number), F.substring(line, start + move, size))
+                key = F.xxhash64(numbers, length - shorter, F.lit(number), F.substring(line, start + move, size))
                 (own if shorter == move == 0 else seek).append(key)
     return F.array(*own), F.array_distinct(F.array(*seek))
 
@@ -69,101 +77,131 @@ def word_hashes(line: Column) -> Column:
     return F.transform(F.split(F.btrim(apart, F.lit(BLANKS)), BLANK_RUN), lambda word: F.xxhash64(word))
 
 
-def word_keys(line: Column) -> Column:
-    """Keys of which two lines within ``word_edits`` share at least one."""
+def word_keys(h: Column, numbers: Column) -> Column:
+    """Keys of which two lines within ``word_edits`` share at least one, from a line's word hashes."""
+    n = F.size(h)
+    halves = [F.floor((n + more) / 2).cast("int") for more in (0, 1)]  # of the line, and of one with a word more
+    ends = F.array(*[F.xxhash64(numbers, F.lit(side), F.slice(h, start, half)) for half in halves for side, start in enumerate((F.lit(1), n - half + 1))])
+    hashed = F.transform(h, lambda x, i: F.xxhash64(numbers, x, *[F.get(h, i + k) for k in range(1, HASHED)]))
+    runs = let(hashed, lambda q: F.transform(F.slice(q, 1, n - RUN + 1), lambda x, i: F.least(x, *[F.get(q, i + k) for k in range(1, RUN - HASHED + 1)])))
+    none = F.array().cast("array<bigint>")
+    few, many = n.between(ONE_WORD - 1, 3 * RUN - 1), n >= 3 * RUN - 2
+    return F.array_distinct(F.concat(F.when(few, ends).otherwise(none), F.when(many, runs).otherwise(none)))
+
+
+def line_keys(line: Column, edits: int, near_chars: int) -> Column:
+    """A line's keys: ``own`` and ``seek`` for changed characters, ``worded`` for changed words; null for lines under ``near_chars``.
 
-    def keys(h: Column) -> Column:
-        n = F.size(h)
-        halves = [F.floor((n + more) / 2).cast("int") for more in (0, 1)]  # of the line, and of one with a word more
-        ends = F.array(*[F.xxhash64(F.lit(side), F.slice(h, start, half)) for half in halves for side, start in enumerate((F.lit(1), n - half + 1))])
-        hashed = F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, HASHED)]))
-        runs = let(hashed, lambda q: F.transform(F.slice(q, 1, n - RUN + 1), lambda x, i: F.least(x, *[F.get(q, i + k) for k in range(1, RUN - HASHED + 1)])))
-        none = F.array().cast("array<bigint>")
-        few, many = n.between(ONE_WORD - 1, 3 * RUN - 1), n >= 3 * RUN - 2
-        return F.array_distinct(F.concat(F.when(few, ends).otherwise(none), F.when(many, runs).otherwise(none)))
+    A changed character changes two words at most, so lines long enough for
+    that many changed words need no keys of characters.
+    """
+
+    def keys(h: Column, numbers: Column) -> Column:
+        own, seek = segment_keys(line, F.length(line), edits, numbers)
+        short = F.size(h) < RUN * (2 * edits + 1)
+        return F.struct(F.when(short, own).alias("own"), F.when(short, seek).alias("seek"), word_keys(h, numbers).alias("worded"))
 
-    return let(word_hashes(line), keys)
+    numbers = F.xxhash64(F.regexp_replace(line, r"\P{Nd}+", " "))
+    return F.when(F.length(line) >= near_chars, let(numbers, lambda v: let(word_hashes(line), lambda h: keys(h, v))))
 
 
-def word_string(line: Column) -> Column:
-    """A line with one character for each word, so that an edit distance counts words; two words share one in a million characters."""
-    codes = F.transform(word_hashes(line), lambda h: F.lpad(F.hex(F.pmod(h, F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+def word_string(hashes: Column) -> Column:
+    """A line's word hashes as one character each, so that an edit distance counts words; two words share one in a million characters."""
+    codes = F.transform(hashes, lambda h: F.lpad(F.hex(F.pmod(h, F.lit(1 << 20)) + (1 << 16)), 8, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
+def word_marks(hashes: Column) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it; one changed word changes two bits at most."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda marks, h: marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+
+
 def repeated_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 1, near_chars: int = 10,
 ) -> DataFrame:
-    """(id, lines): for each document the numbers, from 0, of the lines that an earlier line repeats or nearly repeats.
-
-    Lines are compared without white space around them, earlier meaning a
-    smaller key or, in one document, a smaller line number.  A line nearly
-    repeats another one within ``edits`` characters or ``word_edits`` words of
-    it, if both have at least ``near_chars`` characters.  Blank lines and
-    those of fewer than ``min_words`` words are left alone.
+    """(id, body, lines): for each document the numbers, from 0, of the lines that an earlier line repeats or nearly repeats.
+
+    ``body`` is ``xxhash64`` of the text and tells rows with one id apart;
+    rows equal in both count as one document.  Lines are compared without
+    white space around them, earlier meaning a smaller (id, body, number).  A
+    line nearly repeats another one within ``edits`` characters or
+    ``word_edits`` words of it, if both have at least ``near_chars``
+    characters and the same numbers.  It is listed only if that other line
+    itself repeats none, so a line near to each listed one stays.  Blank lines
+    and those of fewer than ``min_words`` words are left alone.
     """
-    rows = docs.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("number", "raw"))
+    body = F.col(f"`{text}`")
+    rows = docs.select(F.col(f"`{key}`").alias("id"), F.xxhash64(body).alias("body"), F.posexplode(F.split(body, "\n")).alias("number", "raw"))
     long_enough = f"^{BLANK_RUN[:-1]}*(?:{WORD}{BLANK_RUN}){{{min_words - 1}}}[^\\x20\\x09-\\x0D]"
-    lines = rows.where(F.col("id").isNotNull() & F.col("raw").rlike(long_enough)).select(
-        "id", "number", F.btrim("raw", F.lit(BLANKS)).alias("line")
-    )
-    digests = [F.xxhash64(F.lit(k), "line").alias(name) for k, name in enumerate(DIGEST)]
-    own, seek = segment_keys(F.col("line"), F.col("size"), edits)
-    keys = [F.when(F.col("size") >= near_chars, x).alias(name) for name, x in (("own", own), ("seek", seek), ("worded", word_keys(F.col("line"))))]
-    places = saved(lines.withColumn("size", F.length("line")).select(*digests, "id", "number", *keys))
-    near = _later_of_near(lines.select(*digests, "id", "number", "line"), places, edits)
+    lines = rows.where(F.col("id").isNotNull() & F.col("raw").rlike(long_enough)).select(*PLACE, F.btrim("raw", F.lit(BLANKS)).alias("line"))
+    lines = lines.select(*[F.xxhash64(F.lit(k), "line").alias(name) for k, name in enumerate(DIGEST)], F.struct(*PLACE).alias("place"), "line")
+    places = saved(lines.select(*DIGEST, "place", line_keys(F.col("line"), edits, near_chars).alias("keys")))
+    first = saved(places.groupBy(*DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("n")))
+    near = _near_earlier(lines, places.select("h0", "keys"), first.select(*DIGEST, F.col("first").alias("place")), edits)
 
-    first = places.groupBy(*DIGEST).agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = places.join(first, list(DIGEST)).where(F.struct("id", "number") > F.col("first")).select("id", "number")
-    close = places.join(broadcast_small(near, near.count()), list(DIGEST), "left_semi").select("id", "number")
-    return copies.union(close).groupBy("id").agg(F.collect_set("number").alias("lines"))
+    copied = first.where("n > 1").select(*DIGEST, "first")
+    copies = places.select(*DIGEST, "place").join(copied, list(DIGEST)).where("place > first").select("place.*")
+    close = places.select(*DIGEST, "place").join(broadcast_small(near, near.count()), list(DIGEST), "left_semi").select("place.*")
+    return copies.union(close).groupBy("id", "body").agg(F.collect_set("number").alias("lines"))
 
 
-def _later_of_near(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
-    """Digests of the lines that nearly repeat a different line that occurs earlier.
-
-    Keys that only one line has are left out first, so texts are fetched for
-    few lines, and the join on a key keeps none but the close pairs.
-    """
+def _near_earlier(lines: DataFrame, keyed: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+    """Digests of the lines that are near to an earlier line which is near to none before it."""
     kinds = F.explode(F.array(*[
-        F.struct(F.col(name).alias("keys"), F.lit(own).alias("own"), F.lit(worded).alias("worded"))
-        for name, own, worded in (("own", True, False), ("seek", False, False), ("worded", True, True))
+        F.struct(F.col(f"keys.{name}").alias("keys"), F.lit(own).alias("own"), F.lit(name == "worded").alias("worded"))
+        for name, own in (("own", True), ("seek", False), ("worded", True))
     ]))
-    keys = places.select(*DIGEST, kinds.alias("kind")).select(*DIGEST, F.explode("kind.keys").alias("key"), "kind.own", "kind.worded")
+    keys = keyed.select("h0", kinds.alias("kind")).select("h0", F.explode("kind.keys").alias("key"), "kind.own", "kind.worded")
     shared = keys.groupBy("key").agg(F.min("h0").alias("low"), F.max("h0").alias("high"), F.max("own").alias("any")).where("low < high and any")
     shared = saved(shared.select("key"))
-    linked = saved(keys.join(broadcast_small(shared, shared.count(), SENT_KEYS), "key").distinct())
-    wanted = saved(linked.select(*DIGEST).distinct())
-    some = lines.join(broadcast_small(wanted, wanted.count()), list(DIGEST), "left_semi")
-    texts = some.groupBy(*DIGEST).agg(F.min(F.struct("id", "number", "line")).alias("at")).withColumn("words", word_string(F.col("at.line")))
-    body = F.when(F.col("worded"), F.col("words")).otherwise(F.col("at.line"))
-    told = saved(linked.join(texts, list(DIGEST)).select("key", "own", "worded", F.struct(*DIGEST).alias("h"), F.struct("at.id", "at.number").alias("at"), body.alias("body")))
-    a = told.where("own").select("key", "worded", F.col("h").alias("a"), F.col("at").alias("x"), F.col("body").alias("left"))
-    b = told.select("key", F.col("h").alias("b"), F.col("at").alias("y"), F.col("body").alias("right"))
-    most = F.when(F.col("worded"), word_edits(F.greatest(F.length("left"), F.length("right")))).otherwise(edits)
-    once = F.when(F.col("worded"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b"))
-    close = a.join(b, (a["key"] == b["key"]) & once & (F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0))
-    later = F.when(F.col("x") < F.col("y"), F.col("b")).otherwise(F.col("a"))
-    return saved(close.select(later.alias("h")).select("h.*").distinct())
+    linked = saved(keys.join(broadcast_small(shared, shared.count(), SENT_KEYS), "key").select("key", "worded", "h0").distinct())
+    sets = linked.groupBy("key").agg(F.sum(F.xxhash64("h0").bitwiseAND((1 << 40) - 1)).alias("total"), F.bit_xor("h0").alias("mix"))
+    members = saved(linked.join(sets, "key").select("worded", "total", "mix", "h0").distinct())
+
+    wanted = saved(first.join(members.select("h0").distinct(), "h0", "left_semi"))
+    some = lines.join(broadcast_small(wanted, wanted.count()), [*DIGEST, "place"], "left_semi")
+    spelled = let(word_hashes(F.col("line")), lambda h: F.struct(word_string(h).alias("words"), word_marks(h).alias("marks")))
+    texts = some.select(*DIGEST, "place", "line", spelled.alias("spelled"))
+    told = saved(members.join(texts, "h0").select(
+        "worded", "total", "mix", *DIGEST, "place", "spelled.marks", F.when(F.col("worded"), F.col("spelled.words")).otherwise(F.col("line")).alias("text"),
+    ))
+
+    def with_near_earlier(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        a, b = later.alias("a"), earlier.alias("b")
+        longer = F.greatest(F.length("a.text"), F.length("b.text"))
+        most = F.when(F.col("a.worded"), word_edits(longer)).otherwise(edits)
+        alike = ~F.col("a.worded") | (F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= 2 * most)
+        close = F.call_function("levenshtein", F.col("a.text"), F.col("b.text"), most) >= 0
+        same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("worded", "total", "mix")]
+        found = a.join(b, same[0] & same[1] & same[2] & (F.col("b.place") < F.col("a.place")) & alike & close, "left_semi")
+        return saved(found.select(*DIGEST).distinct())
+
+    follow = with_near_earlier(told, told)
+    few = broadcast_small(follow, follow.count())
+    return with_near_earlier(told.join(few, list(DIGEST), "left_semi"), told.join(few, list(DIGEST), "left_anti"))
 
 
 def dedup_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 1, near_chars: int = 10,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 1, min_words: int = 1, near_chars: int = 10, counts: bool = True,
 ) -> DataFrame:
     """``docs`` with every repeated or nearly repeated line removed from ``text`` but for its first occurrence.
 
-    ``n_lines`` counts a text's lines and ``n_removed`` those taken out;
-    columns of these names are replaced.  Null texts stay null.  A document
-    whose lines are all known already stays, with an empty text.  Rows with a
-    null key are left alone, and rows that share a key lose the same lines.
+    With ``counts``, ``n_lines`` counts a text's lines and ``n_removed`` those
+    taken out, in place of columns of these names; all other columns stay as
+    they are.  Null texts stay null.  A document whose lines are all known
+    already stays, with an empty text.  Rows with a null key are left alone.
+    Rows that share a key each lose their own lines, and rows equal in key and
+    text count as one document.
     """
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in {"n_lines", "n_removed"}])
-    gone = repeated_lines(docs, key, text, edits, min_words, near_chars).withColumnRenamed("id", "id_").withColumnRenamed("lines", "gone_")
-    joined = kept.join(gone, F.col(f"`{key}`") == F.col("id_"), "left")
-    lines, body = F.split(F.col(f"`{text}`"), "\n"), F.col(f"`{text}`")
-    rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone_", i)), "\n")
-    return (
-        joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.size("gone_"), F.lit(0)).cast("long"))
-        .withColumn(text, F.when(F.col("gone_").isNull(), body).otherwise(rest)).drop("id_", "gone_")
+    gone = saved(repeated_lines(docs, key, text, edits, min_words, near_chars))
+    body = F.col(f"d.`{text}`")
+    joined = docs.alias("d").join(
+        broadcast_small(gone, gone.count()).alias("g"), (F.col(f"d.`{key}`") == F.col("g.id")) & (F.xxhash64(body) == F.col("g.body")), "left",
     )
+    rest = F.array_join(F.filter(F.split(body, "\n"), lambda x, i: ~F.array_contains("g.lines", i)), "\n")
+    added = {
+        "n_lines": F.coalesce(F.size(F.split(body, "\n")), F.lit(0)).cast("long"),
+        "n_removed": F.coalesce(F.size("g.lines"), F.lit(0)).cast("long"),
+    } if counts else {}
+    kept = [F.when(F.col("g.lines").isNull(), body).otherwise(rest).alias(c) if c == text else F.col(f"d.`{c}`") for c in docs.columns if c.lower() not in added]
+    return joined.select(*kept, *[value.alias(name) for name, value in added.items()])

@@ -10,6 +10,10 @@ import pytest
 from crmlake.llm.line_dedup import dedup_lines
 
 
+def word(draw):
+    return "w" + "".join(draw.choice("abcdefghij") for _ in range(3))
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -20,7 +24,9 @@ def distance(a, b):
 
 
 def near(a, b, edits):
-    """Whether two lines differ in at most ``edits`` characters, or in few words for their length."""
+    """Whether two lines with the same numbers differ in at most ``edits`` characters, or in few words for their length."""
+    if re.findall(r"\d+", a) != re.findall(r"\d+", b):
+        return False
     if abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
         return True
     x, y = (re.findall(r"[\u4e00-\u9fff]|[^\x20\x09-\x0D\u4e00-\u9fff]+", line) for line in (a, b))
@@ -30,7 +36,7 @@ def near(a, b, edits):
 
 
 def plain(rows, edits, min_words):
-    """Text without each line that an earlier line, in the order of keys, repeats or nearly repeats."""
+    """Text without each line that repeats an earlier one, or nearly repeats one that is near to none before it."""
     lines = {}
     for key, text in sorted((r for r in rows if r[0] is not None and r[1] is not None)):
         for number, line in enumerate(text.split("\n")):
@@ -39,8 +45,11 @@ def plain(rows, edits, min_words):
                 lines.setdefault(bare, []).append((key, number))
     gone = {place for places in lines.values() for place in places[1:]}
     firsts = sorted((places[0], line) for line, places in lines.items())
+    heads = []
     for k, (_, line) in enumerate(firsts):
-        if any(near(line, other, edits) for _, other in firsts[:k]):
+        if not any(near(line, other, edits) for _, other in firsts[:k]):
+            heads.append(line)
+        elif any(near(line, other, edits) for other in heads):
             gone |= set(lines[line])
     return {
         key: text if key is None or text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (key, n) not in gone)
@@ -74,13 +83,13 @@ def test_no_documents(spark):
 
 def test_lines_with_changed_words_are_removed_as_by_comparing_all(spark):
     draw = random.Random(5)
-    base = [[f"w{draw.randrange(300)}" for _ in range(size)] for size in (9, 10, 11, 15, 16, 22, 23, 24, 25, 31, 32, 40, 64, 90)]
+    base = [[word(draw) for _ in range(size)] for size in (9, 10, 11, 15, 16, 22, 23, 24, 25, 31, 32, 40, 64, 90)]
 
     def line():
         words = list(draw.choice(base))
         for _ in range(draw.randrange(len(words) // 8 + 2)):
             at = draw.randrange(len(words))
-            words[at : at + draw.choice([0, 1, 1])] = draw.choice([[], ["new"], [f"w{draw.randrange(300)}"]])
+            words[at : at + draw.choice([0, 1, 1])] = draw.choice([[], ["new"], [word(draw)]])
         return " ".join(words)
 
     rows = [(k, line()) for k in range(150)]
@@ -93,3 +102,28 @@ def test_short_lines_and_lines_without_blanks(spark):
     rows = [(1, f"Menu\n\nYes\n{long}"), (2, f"Menu\n\nYet\n{long}"), (3, f"new\n{long.replace('公园', '海边')}"), (4, long.replace("公", "花"))]
     found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\nYet", 3: f"new\n{long.replace('公园', '海边')}", 4: ""}
+
+
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    rows = [(1, "Common line here\nOnly in the first"), (2, "Nothing like it\nCommon line here"), (2, "Common line here\nFound nowhere else")]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in found) == ["Common line here\nOnly in the first", "Found nowhere else", "Nothing like it"]
+
+
+def test_a_removed_line_is_near_one_that_stays(spark):
+    rows = [(1, "the cat sat there"), (2, "the bat sat there"), (3, "the bat sat where"), (4, "the bad sat where")]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "", 3: rows[2][1], 4: rows[3][1]}
+
+
+def test_lines_with_other_numbers_stay(spark):
+    rows = [(k, f"Total for the year {2018 + k}: {k}00 dollars, as the board of the company agreed in its last meeting") for k in range(5)]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == rows
+
+
+def test_other_columns_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "a b", 77, "x", "y"), (2, "a b", 78, "x", "y")], "doc_id long, text string, n_lines int, lines string, body string")
+    found = dedup_lines(docs, counts=False)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, "a b", 77, "x", "y"), (2, "", 78, "x", "y")]
