@@ -13,10 +13,11 @@ line (``word_edits``).  With one such word, the first or the last half of the
 line is unchanged.  With more, some run of ``RUN`` words is, and from every run
 of that length both lines take the same key: the least hash of its shorter runs.
 
-Lines often share many keys with the same other lines.  Such keys count as one,
-so each line is sent to the join once for each set of lines it may be near to.
-The join asks only whether some near line exists and never lists pairs, so a
-large group of near copies costs no more rows than it has lines.
+Most lines that share a key are not near: they only quote the same passage.  A
+few bits for each line, which near lines have almost in common, tell most of them
+apart before any text is sent.  The joins ask only whether some near line exists
+and never list pairs, so a large group of near copies costs no more rows than it
+has lines.
 """
 
 from __future__ import annotations
@@ -36,8 +37,12 @@ ONE_WORD = 10
 RUN, HASHED = 8, 3
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters; each counts as a word, as no blanks part the words.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\x{20000}-\x{3FFFF}])"
+#: Columns of 64 bits that sum up a line's words.
+MARKS = ("m0", "m1")
 #: So many shared keys, one number each, are sent to every executor rather than shuffling all keys again.
 SENT_KEYS = 3_000_000
+#: So many texts of lines are sent to every executor at most.
+SENT_TEXTS = 20_000
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -92,6 +97,8 @@ def word_keys(h: Column, numbers: Column) -> Column:
 def line_keys(line: Column, edits: int, near_chars: int) -> Column:
     """A line's keys: ``own`` and ``seek`` for changed characters, ``worded`` for changed words; null for lines under ``near_chars``.
 
+    ``words`` is the number of its words, the columns ``MARKS`` are their ``word_marks``.
+
     A changed character changes two words at most, so lines long enough for
     that many changed words need no keys of characters.
     """
@@ -99,7 +106,7 @@ def line_keys(line: Column, edits: int, near_chars: int) -> Column:
     def keys(h: Column, numbers: Column) -> Column:
         own, seek = segment_keys(line, F.length(line), edits, numbers)
         short = F.size(h) < RUN * (2 * edits + 1)
-        return F.struct(F.when(short, own).alias("own"), F.when(short, seek).alias("seek"), word_keys(h, numbers).alias("worded"))
+        return F.struct(F.when(short, own).alias("own"), F.when(short, seek).alias("seek"), word_keys(h, numbers).alias("worded"), F.size(h).alias("words"), *[word_marks(h, part).alias(m) for part, m in enumerate(MARKS)])
 
     numbers = F.xxhash64(F.regexp_replace(line, r"\P{Nd}+", " "))
     return F.when(F.length(line) >= near_chars, let(numbers, lambda v: let(word_hashes(line), lambda h: keys(h, v))))
@@ -111,9 +118,17 @@ def word_string(hashes: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
-def word_marks(hashes: Column) -> Column:
-    """64 bits, each telling whether an odd number of words falls on it; one changed word changes two bits at most."""
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda marks, h: marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+def word_marks(hashes: Column, part: int) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it, by other bits of their hashes for each ``part``.
+
+    A changed word changes two of them at most.
+    """
+
+    def mark(marks: Column, h: Column) -> Column:
+        bit = F.shiftright(h, 6 * part).bitwiseAND(63).cast("int")
+        return marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    return F.aggregate(hashes, F.lit(0).cast("long"), mark)
 
 
 def repeated_lines(
@@ -146,34 +161,39 @@ def repeated_lines(
 
 
 def _near_earlier(lines: DataFrame, keyed: DataFrame, first: DataFrame, edits: int) -> DataFrame:
-    """Digests of the lines that are near to an earlier line which is near to none before it."""
+    """Digests of the lines that are near to an earlier line which is near to none before it.
+
+    Lines often share many keys with the same other lines.  Such keys count as
+    one, so a text is sent once for each set of lines it may be near to.
+    """
     kinds = F.explode(F.array(*[
         F.struct(F.col(f"keys.{name}").alias("keys"), F.lit(own).alias("own"), F.lit(name == "worded").alias("worded"))
         for name, own in (("own", True), ("seek", False), ("worded", True))
     ]))
-    keys = keyed.select("h0", kinds.alias("kind")).select("h0", F.explode("kind.keys").alias("key"), "kind.own", "kind.worded")
+    keys = keyed.select("h0", "keys.words", *[f"keys.{m}" for m in MARKS], kinds.alias("kind")).select("h0", "words", *MARKS, F.explode("kind.keys").alias("key"), "kind.own", "kind.worded")
     shared = keys.groupBy("key").agg(F.min("h0").alias("low"), F.max("h0").alias("high"), F.max("own").alias("any")).where("low < high and any")
     shared = saved(shared.select("key"))
-    linked = saved(keys.join(broadcast_small(shared, shared.count(), SENT_KEYS), "key").select("key", "worded", "h0").distinct())
-    sets = linked.groupBy("key").agg(F.sum(F.xxhash64("h0").bitwiseAND((1 << 40) - 1)).alias("total"), F.bit_xor("h0").alias("mix"))
-    members = saved(linked.join(sets, "key").select("worded", "total", "mix", "h0").distinct())
-
-    wanted = saved(first.join(members.select("h0").distinct(), "h0", "left_semi"))
-    some = lines.join(broadcast_small(wanted, wanted.count()), [*DIGEST, "place"], "left_semi")
-    spelled = let(word_hashes(F.col("line")), lambda h: F.struct(word_string(h).alias("words"), word_marks(h).alias("marks")))
-    texts = some.select(*DIGEST, "place", "line", spelled.alias("spelled"))
-    told = saved(members.join(texts, "h0").select(
-        "worded", "total", "mix", *DIGEST, "place", "spelled.marks", F.when(F.col("worded"), F.col("spelled.words")).otherwise(F.col("line")).alias("text"),
-    ))
+    linked = saved(keys.join(broadcast_small(shared, shared.count(), SENT_KEYS), "key").select("key", "worded", "h0", "words", *MARKS).distinct())
+    a, b = linked.alias("a"), linked.alias("b")
+    most = word_edits(F.greatest("a.words", "b.words"))
+    longer = F.when(F.col("a.worded"), most).otherwise(2 * edits)
+    changed = F.greatest(*[F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in MARKS])
+    alike = (F.abs(F.col("a.words") - F.col("b.words")) <= longer) & (changed <= 2 * F.greatest(longer, F.lit(2 * edits)))
+    some = saved(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.h0") != F.col("b.h0")) & alike, "left_semi"))
+
+    wanted = saved(first.join(some.select("h0").distinct(), "h0", "left_semi"))
+    chosen = lines.join(broadcast_small(wanted, wanted.count()), [*DIGEST, "place"], "left_semi")
+    texts = saved(chosen.select(*DIGEST, "place", "line", word_string(word_hashes(F.col("line"))).alias("spelled")))
+    sets = some.groupBy("key").agg(F.sum(F.xxhash64("h0").bitwiseAND((1 << 40) - 1)).alias("total"), F.bit_xor("h0").alias("mix"))
+    members = some.join(sets, "key").select("worded", "total", "mix", "h0", "words", *MARKS).distinct()
+    text = F.when(F.col("worded"), F.col("spelled")).otherwise(F.col("line"))
+    told = saved(members.join(broadcast_small(texts, texts.count(), SENT_TEXTS), "h0").select(*members.columns, "h1", "place", text.alias("text")))
 
     def with_near_earlier(later: DataFrame, earlier: DataFrame) -> DataFrame:
         a, b = later.alias("a"), earlier.alias("b")
-        longer = F.greatest(F.length("a.text"), F.length("b.text"))
-        most = F.when(F.col("a.worded"), word_edits(longer)).otherwise(edits)
-        alike = ~F.col("a.worded") | (F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= 2 * most)
-        close = F.call_function("levenshtein", F.col("a.text"), F.col("b.text"), most) >= 0
-        same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("worded", "total", "mix")]
-        found = a.join(b, same[0] & same[1] & same[2] & (F.col("b.place") < F.col("a.place")) & alike & close, "left_semi")
+        close = F.call_function("levenshtein", F.col("a.text"), F.col("b.text"), F.when(F.col("a.worded"), most).otherwise(edits)) >= 0
+        same = (F.col("a.worded") == F.col("b.worded")) & (F.col("a.total") == F.col("b.total")) & (F.col("a.mix") == F.col("b.mix"))
+        found = a.join(b, same & (F.col("b.place") < F.col("a.place")) & alike & close, "left_semi")
         return saved(found.select(*DIGEST).distinct())
 
     follow = with_near_earlier(told, told)
