@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.operators import audit, listings, people, reports, runs, validate, versions
+from crmlake.operators import audit, forecast, listings, people, reports, runs, validate, versions
 from crmlake.operators import current as cur
 from crmlake.operators import incremental as inc
 from crmlake.operators import pages as pg
@@ -492,6 +492,11 @@ def funnel_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return versions.funnel_snapshots(_history(spark, root, ["deals"]))
 
 
+def deal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Open deals per pipeline and stage, and what they are likely to bring in."""
+    return forecast.deal_forecast(_history(spark, root, ["deals"]))
+
+
 def reconcile_deletions(spark: SparkSession, root: str) -> DataFrame:
     """Current records that the provider no longer lists."""
     return listings.reconcile_deletions(_current(spark, root), Landing(spark, root).raw_pages)

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from crmlake import jobs, schemas
+from crmlake.operators.forecast import deal_forecast
 from crmlake.operators.listings import reconcile_deletions
 from crmlake.operators.versions import funnel_snapshots, record_changes
 from tests.rule_model import PLAIN_NUMBER, Model, batch_id, text
@@ -95,6 +96,42 @@ def test_a_large_deal_that_left_the_funnel_leaves_no_trace(spark):
     assert found == {("2026-01", "s"): (3, 1e17), **{(f"2026-0{m}", "s"): (2, 0.3) for m in (2, 3, 4)}, **{(f"2026-0{m}", "won"): (1, 1e17) for m in (2, 3, 4)}}
 
 
+def plain_forecast(rows):
+    found = defaultdict(lambda: [0, [], 0, 0])
+    for (tenant, resource, _), versions in by_record(rows).items():
+        if resource == "deals" and not versions[-1]["archived"]:
+            stages = [Model.field_text(h["properties"], "dealstage").lower() for h in versions]
+            pipeline, amount = (Model.field_text(versions[-1]["properties"], x) for x in ("pipeline", "amount"))
+            if stages[-1] in ("closedwon", "closedlost"):
+                for stage in set(stages):
+                    found[tenant, pipeline, stage][2] += 1
+                    found[tenant, pipeline, stage][3] += stages[-1] == "closedwon"
+            else:
+                found[tenant, pipeline, stages[-1]][0] += 1
+                found[tenant, pipeline, stages[-1]][1] += [float(amount)] if PLAIN_NUMBER.match(amount) else []
+    return {k: v for k, v in found.items() if v[0]}
+
+
+def test_deal_forecast(spark, table_dir, model):
+    rows, want = jobs.deal_forecast(spark, table_dir).collect(), plain_forecast(model.history())
+    assert len(rows) == len(want) > 0
+    for r in rows:
+        deals, amounts, ended, won = want[tuple(r[:3])]
+        total = math.fsum(amounts) if amounts else None
+        assert (r.open_deals, r.ended, r.won) == (deals, ended, won)
+        assert r.open_amount == (None if total is None else pytest.approx(total))
+        assert r.expected_amount == (None if total is None or not ended else pytest.approx(total * won / ended))
+
+
+def test_a_deal_counts_once_in_the_forecast(spark):
+    rows = [
+        deal("1", 0, "10", "Offer"), deal("1", 1, "20", "offer"), deal("2", 0, "5", "OFFER"), deal("2", 1, "5", "offer"), deal("2", 2, "5", "ClosedWon"),
+        deal("3", 0, "5", "offer"), deal("3", 1, "5", "closedlost"), deal("4", 0, "", "talk"), deal("5", 0, "9", "offer"), deal("5", 1, "9", "offer", archived=True),
+    ]
+    found = deal_forecast(spark.createDataFrame(rows, schemas.ENVELOPE)).collect()
+    assert sorted(map(tuple, found)) == [("t", "", "offer", 1, 20.0, 2, 1, 10.0), ("t", "", "talk", 1, None, 0, 0, None)]
+
+
 def test_reloading_an_unchanged_record_is_no_change(spark):
     rows = [deal("1", 0, "5"), deal("1", 3, "5"), deal("1", 4, "6"), deal("1", 5, "6", archived=True), deal("1", 6, "6")]
     found = record_changes(spark.createDataFrame(rows, schemas.ENVELOPE)).orderBy("updated_at").collect()
