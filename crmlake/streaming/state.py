@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from crmlake import schemas
 from crmlake.operators.runs import SCAN_STATUS_COLUMNS
 
+#: Log files that one micro-batch takes; each batch writes the whole status table again.
+BATCH_BYTES = 16 << 20
+
 
 def latest_scan_state(scan_log_stream: DataFrame) -> DataFrame:
     """Streaming aggregate: the row with the greatest ``seq`` per scan."""
@@ -24,12 +27,12 @@ def latest_scan_state(scan_log_stream: DataFrame) -> DataFrame:
 
 
 def run_scan_status(
-    spark: SparkSession, log_path: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, log_path: str, table_path: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Maintains the scan status table at ``table_path`` from the log files at ``log_path``."""
     stream = (
         spark.readStream.schema(schemas.SCAN_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(log_path)
     )
 

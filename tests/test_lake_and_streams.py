@@ -182,3 +182,23 @@ def test_stream_over_redelivered_pages_adds_nothing(spark, odd_dir):
     streamed = keyed(jobs.stream_ingest(spark, odd_dir))
     assert streamed == batch
     assert max(streamed.values()) == 1
+
+
+def test_micro_batches_follow_the_data_not_the_tenants(spark):
+    lake = Lake(run_dir(spark, "test_batches"))
+    page = [(f"tenant-{k}", "s", "deals", 0, None, None, "{}", datetime(2026, 1, 1)) for k in range(20)]
+    names = ["tenant_id", "scan_id", "resource", "page", "cursor", "next_cursor", "body", "extracted_at"]
+    rows = spark.createDataFrame(page, ", ".join(f"{n} {schemas.RAW_PAGES[n].dataType.simpleString()}" for n in names))
+    lk.write_raw_pages(rows, lake.raw_pages)
+    sizes = []
+    streaming.run(spark, lake.raw_pages, lambda batch, epoch: sizes.append(batch.count()), f"{lake.root}/_checkpoints/one")
+    assert sizes == [20]
+
+
+def test_two_micro_batches_equal_batch_ingest(spark, odd_dir):
+    frames, lake, ckpt = jobs._stream_lake(spark, odd_dir, "test_small_batches")
+    lk.write_raw_pages(frames.raw_pages, lake.raw_pages)
+    landed = sum(file.stat().st_size for file in Path(lake.raw_pages).rglob("*.parquet"))
+    streaming.run(spark, lake.raw_pages, jobs._loader(frames, lake, name="ingest"), ckpt, batch_bytes=landed * 2 // 3)
+    assert lk.read_page_log(spark, lake.page_log).select("load_id").distinct().count() > 1
+    assert keyed(lk.read_history(spark, lake.history)) == keyed(jobs.ingest_scans(spark, odd_dir))
