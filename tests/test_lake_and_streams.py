@@ -202,3 +202,13 @@ def test_two_micro_batches_equal_batch_ingest(spark, odd_dir):
     streaming.run(spark, lake.raw_pages, jobs._loader(frames, lake, name="ingest"), ckpt, batch_bytes=landed * 2 // 3)
     assert lk.read_page_log(spark, lake.page_log).select("load_id").distinct().count() > 1
     assert keyed(lk.read_history(spark, lake.history)) == keyed(jobs.ingest_scans(spark, odd_dir))
+
+
+def test_stored_state_opens_only_live_folders(spark):
+    lake = Lake(run_dir(spark, "test_live_folders"))
+    for day in (1, 2, 3):
+        row = ("t", "deals", "1", "s", str(day), 0, "{}", "{}", [], False, datetime(2026, 1, day), datetime(2026, 1, day))
+        current_table.merge_load(spark, spark.createDataFrame([row], schemas.ENVELOPE), lake.current)
+    stored = current_table.current_view(spark, lake.current)
+    assert [r.updated_at for r in stored.collect()] == [datetime(2026, 1, 3)]
+    assert len(stored.inputFiles()) == 1
