@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from crmlake.llm.common import FREE_SHUFFLES, saved
 from crmlake.llm.line_dedup import dedup_lines
 
 
@@ -127,3 +130,21 @@ def test_other_columns_stay_as_they_are(spark):
     found = dedup_lines(docs, counts=False)
     assert found.columns == docs.columns
     assert sorted(map(tuple, found.collect())) == [(1, "a b", 77, "x", "y"), (2, "", 78, "x", "y")]
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    """Steps follow each other on the same disks, so what a finished one shuffled has to go before the next one starts."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString(",").split(",") if "shuffle_" in name}
+
+    before, setting = shuffled(), spark.conf.get(FREE_SHUFFLES)
+    kept = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("part")).count())
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() - before == set()
+    assert spark.conf.get(FREE_SHUFFLES) == setting
+    assert kept.count() == 7
