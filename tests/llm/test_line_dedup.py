@@ -9,6 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from crmlake.llm import line_dedup
 from crmlake.llm.common import FREE_SHUFFLES, saved
 from crmlake.llm.line_dedup import dedup_lines
 
@@ -148,3 +149,12 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert shuffled() - before == set()
     assert spark.conf.get(FREE_SHUFFLES) == setting
     assert kept.count() == 7
+
+
+def test_shared_keys_are_found_alike_when_they_are_too_many_to_send(spark, monkeypatch):
+    rows = [(k, f"the {animal} sat on the mat\nthe committee met and talked about {animal} food for a very long time") for k, animal in enumerate(["cat", "bat", "dog", "hen"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sent = sorted(map(tuple, dedup_lines(docs).collect()))
+    monkeypatch.setattr(line_dedup, "SENT_KEYS", 0)
+    assert sorted(map(tuple, dedup_lines(docs).collect())) == sent
+    assert {key: text for key, text, *_ in sent} == plain(rows, 1, 1)
