@@ -293,9 +293,13 @@ def write_raw_pages(pages: DataFrame, path: str) -> None:
 
 
 def write_scan_log(rows: DataFrame, path: str) -> None:
-    """Appends scan log rows, partitioned by tenant, for streaming readers."""
+    """Appends scan log rows for streaming readers.
+
+    A tenant has few of them, so they share files: streams list every folder
+    and file, and with one for each tenant that would cost more than the rows.
+    """
     cols = [f.name for f in schemas.SCAN_LOG.fields]
-    rows.select(*cols).hint("rebalance", "tenant_id").write.mode("append").partitionBy("tenant_id").parquet(path)
+    rows.select(*cols).hint("rebalance").write.mode("append").parquet(path)
 
 
 def read_raw_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -195,6 +195,16 @@ def test_micro_batches_follow_the_data_not_the_tenants(spark):
     assert sizes == [20]
 
 
+def test_scan_logs_of_many_tenants_share_files(spark):
+    path = run_dir(spark, "test_scan_log_files")
+    log = spark.createDataFrame([(f"tenant {k}", f"scan {k}") for k in range(60)], "tenant_id string, scan_id string")
+    columns = [F.col(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SCAN_LOG.fields]
+    lk.write_scan_log(log.select(*columns), path)
+    found = spark.read.schema(schemas.SCAN_LOG).parquet(path)
+    assert {tuple(r) for r in found.select("tenant_id", "scan_id").collect()} == {tuple(r) for r in log.collect()}
+    assert len(found.inputFiles()) <= 8
+
+
 def test_two_micro_batches_equal_batch_ingest(spark, odd_dir):
     frames, lake, ckpt = jobs._stream_lake(spark, odd_dir, "test_small_batches")
     lk.write_raw_pages(frames.raw_pages, lake.raw_pages)
