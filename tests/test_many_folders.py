@@ -78,3 +78,34 @@ def test_folders_are_not_listed_by_a_task_each(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < sum(stage.numTasks for stage in stages) <= spark.sparkContext.defaultParallelism
     assert table.count() == 60
+
+
+def test_ledger_rows_of_many_loads_share_files(spark):
+    lake = Lake(run_dir(spark, "test_ledger_files"))
+    ledgers = [
+        (lk.write_quarantine, lk.read_quarantine, schemas.QUARANTINE, lake.quarantine, "load_id"),
+        (lk.write_page_log, lk.read_page_log, schemas.PAGE_LOG, lake.page_log, "load_id"),
+        (lk.append_watermarks, lk.read_watermark_log, schemas.WATERMARK_LOG, lake.watermark_log, "scan_id"),
+    ]
+    for write, read, schema, path, key in ledgers:
+        def rows(first, last, tenant):
+            named = {key: F.when(F.col("id") > 0, F.col("id").cast("string")), "tenant_id": F.lit(tenant)}
+            return spark.range(first, last).select(*[named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+        write(rows(0, 60, "old"), path)
+        write(rows(0, 2, "new"), path)  # load 0 has no name
+        write(rows(2, 3, "none").limit(0), path, rows(2, 3, "none"))
+        found = read(spark, path)
+        assert len([f for f in found.inputFiles() if "_places" not in f]) <= 16
+        counts = {r.tenant_id: r["count"] for r in found.groupBy("tenant_id").count().collect()}
+        assert counts == {"old": 57, "new": 2}
+
+
+def test_ledgers_of_an_older_lake_are_read_and_replaced(spark):
+    path = Lake(run_dir(spark, "test_older_ledger")).quarantine
+    cells = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.QUARANTINE.fields if f.name != "load_id"]
+    rows = spark.range(3).select(*cells, F.col("id").cast("string").alias("load_id"))
+    rows.write.partitionBy("load_id").parquet(path)
+    assert lk.read_quarantine(spark, path).count() == 3
+    lk.write_quarantine(rows.where("load_id = '1'").limit(0), path, rows.where("load_id = '1'"))
+    assert sorted(r.load_id for r in lk.read_quarantine(spark, path).collect()) == ["0", "2"]
